@@ -20,8 +20,8 @@ from .. import model
 from ..functions.text import normalize_email as normalize_email_expr
 from ..functions.text import title_case as title_case_expr
 from ..functions.text import truncate_to_width as truncate_expr
-from ..operators import cleanse, olap, quality, reports, reshape, staging
-from ..operators.dimensions import DIMENSIONS
+from ..operators import cleanse, generate, olap, quality, reports, reshape, staging
+from ..operators.dimensions import DIMENSION_ORDER, DIMENSIONS
 from ..operators.dimensions import extract_sales as extract_sales_rows
 from ..operators.keys import lookup_keys as lookup_keys_op
 from ..operators.keys import surrogate_keys as surrogate_keys_op
@@ -29,6 +29,7 @@ from ..session import new_work_dir
 from ..sources import csv as csv_io
 from ..sources.store import TableEntry, TableStore
 from ..sources.tables import read_table, read_tables, row_counts
+from ..streaming.fact_stream import read_stream_fact, start_fact_stream
 from . import warehouse as wh
 
 ALL = list(model.SOURCE_TABLES)
@@ -534,6 +535,22 @@ def cube_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     return s.cube
 
 
+def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the invoice lines into the fact against dimensions loaded in batch."""
+    sources = _tables(spark, source_dir, model.LOADED_TABLES)
+    store = _store(spark, "stream-dims")
+    manifest, _ = wh.load_tables(store, sources, tables=DIMENSION_ORDER)
+    dims = {n: store.table(n, manifest) for n in DIMENSION_ORDER}
+    sides = _write_all(store, cleanse.dedupe_tables({n: sources[n] for n in ("invoice", "track", "store_customer")}))
+    root = new_work_dir(spark, "stream")
+    # A file stream reads a folder or a glob; the brace pattern names exactly the one extract.
+    lines = f"{source_dir.rstrip('/')}/{{invoice_line.parquet}}"
+    query = start_fact_stream(spark, lines, root,
+                              sides["invoice"], sides["track"], sides["store_customer"], dims)
+    query.awaitTermination()
+    return read_stream_fact(spark, root)
+
+
 # ---------------------------------------------------------------- end to end
 
 def nightly_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = model.DEFAULT_AS_OF) -> DataFrame:
@@ -561,3 +578,46 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# ---------------------------------------------------------------- invented data
+
+def _seeded_store(spark: SparkSession, source_dir: str, label: str) -> tuple[TableStore, dict[str, DataFrame]]:
+    """A store whose tables start as the given extracts, so a run can append to them."""
+    store = TableStore(spark, new_work_dir(spark, label))
+    tables = _tables(spark, source_dir)
+    store.publish({n: TableEntry([f"{source_dir.rstrip('/')}/{n}.parquet"], model.SOURCE_TABLES[n].schema.json(), 0)
+                   for n in tables})
+    return store, tables
+
+
+def generate_tables(spark: SparkSession, source_dir: str, seed: int = 42,
+                    as_of: str = model.DEFAULT_AS_OF, counts: dict[str, int] | None = None) -> DataFrame:
+    """Append a batch of invented rows to ten source tables; rows added and id range per table."""
+    store, tables = _seeded_store(spark, source_dir, "generate")
+    report, _ = _generate_into(store, tables, seed, as_of, counts)
+    return report
+
+
+def _generate_into(store: TableStore, tables: dict[str, DataFrame], seed: int, as_of: str,
+                   counts: dict[str, int] | None):
+    spark = store.spark
+    batches = generate.plan_batches(generate.current_max_ids(tables), counts)
+    rows = generate.generated_rows(spark, batches, seed, as_of)
+    for name in generate.GENERATE_ORDER:
+        store.append(name, rows[name])
+    report = spark.createDataFrame(
+        [(b.table, b.size, b.first_id, b.last_id) for b in batches.values()],
+        "table_name string, rows_added bigint, first_id bigint, last_id bigint")
+    return report, batches
+
+
+def generate_bridge(spark: SparkSession, source_dir: str, n: int = 50, seed: int = 42) -> DataFrame:
+    """Generate a batch, then add up to ``n`` new playlist-track pairs among its playlists and tracks."""
+    store, tables = _seeded_store(spark, source_dir, "bridge")
+    _, batches = _generate_into(store, tables, seed, model.DEFAULT_AS_OF, None)
+    pairs = generate.bridge_pairs(spark, batches["playlist"], batches["track"], store.table("playlist_track"), n, seed)
+    path = store.write_folder("playlist_track_new", pairs)
+    added = spark.read.parquet(path)
+    store.append("playlist_track", added)
+    return added

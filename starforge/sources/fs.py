@@ -24,6 +24,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``; empty if it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file; it becomes visible when the stream is closed."""
     fs, p = _fs(spark, path)
