@@ -3,14 +3,16 @@
 Keys are dense and follow natural-key order without a global window: rows are
 range-partitioned on the natural key and numbered within each partition, and
 each partition's offset is the running total of the rows in earlier
-partitions. The numbered rows are checkpointed first, so that the partition
+partitions, one number per partition. The numbered rows are checkpointed first, so that the partition
 bounds sampled by the range shuffle are fixed before the offsets are counted,
 and a task retried after an executor loss gets the same keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -19,19 +21,29 @@ from ..session import checkpoint_root
 _POSITION_BITS = 33
 
 
-def with_surrogate_keys(
+@dataclass
+class KeyedRows:
+    """Rows with their new surrogate keys, and how many keys were issued."""
+
+    frame: DataFrame
+    count: int
+
+
+def assign_surrogate_keys(
     df: DataFrame,
     natural_key: str | list[str],
     key_column: str,
     high_water: int = 0,
     partitions: int | None = None,
     keep_null_keys: bool = False,
-) -> DataFrame:
+) -> KeyedRows:
     """Add ``key_column`` = high_water + rank of ``natural_key`` (ascending, NULLs first, from 1).
 
     ``df`` must hold each natural key once; a key may span several columns.
     Rows with a NULL in a single-column natural key are dropped unless
-    ``keep_null_keys``. The result does not depend on partitioning or input order.
+    ``keep_null_keys``. The result does not depend on partitioning or input
+    order. Only one count per range partition reaches the driver, so what it
+    holds is bounded by the partition count, not by the data.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -45,18 +57,27 @@ def with_surrogate_keys(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     ).checkpoint(eager=True)
-    # One row per partition at most: the offsets table is bounded by the partition count.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .select("_part", "_offset")
-    )
-    key = (F.lit(int(high_water)) + F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint")
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .select(key.alias(key_column), *df.columns)
-    )
+    sizes = {r["_part"]: r["_n"] for r in numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    offsets, running = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]).cast("array<bigint>"),
+                          F.col("_part") + 1)
+    key = (F.lit(int(high_water)) + offset + F.col("_pos") + F.lit(1)).cast("bigint")
+    return KeyedRows(numbered.select(key.alias(key_column), *df.columns), running)
+
+
+def with_surrogate_keys(
+    df: DataFrame,
+    natural_key: str | list[str],
+    key_column: str,
+    high_water: int = 0,
+    partitions: int | None = None,
+    keep_null_keys: bool = False,
+) -> DataFrame:
+    """``df`` with dense surrogate keys in natural-key order; see assign_surrogate_keys."""
+    return assign_surrogate_keys(df, natural_key, key_column, high_water, partitions, keep_null_keys).frame
 
 
 def surrogate_keys(df: DataFrame, natural_key: str, key_column: str, high_water: int = 0) -> DataFrame:

@@ -18,7 +18,7 @@ from ..operators.dimensions import (
     DATE_DIMENSION, DIMENSION_ORDER, DIMENSIONS, FACT, FACT_COLUMNS, KEY_OF, NATURAL_KEY_OF, REPORT_ORDER,
     date_rows, dimension_rows, fact_rows,
 )
-from ..operators.keys import new_rows_only, with_surrogate_keys
+from ..operators.keys import assign_surrogate_keys, new_rows_only
 from ..sources.store import Manifest, TableEntry, TableStore
 
 
@@ -60,15 +60,13 @@ def load_tables(
         if keep_paths:
             existing = spark.read.schema(prior.struct).parquet(*keep_paths)
             rows = new_rows_only(rows, existing, NATURAL_KEY_OF[name])
-        keyed = with_surrogate_keys(rows, NATURAL_KEY_OF[name], KEY_OF[name], high_water)
-        if name == FACT:
-            keyed = keyed.select(*FACT_COLUMNS)
-        path = store.write_folder(name, keyed)
-        written = spark.read.parquet(path)
-        n = written.count()
+        keyed = assign_surrogate_keys(rows, NATURAL_KEY_OF[name], KEY_OF[name], high_water)
+        frame = keyed.frame.select(*FACT_COLUMNS) if name == FACT else keyed.frame
+        path = store.write_folder(name, frame)
+        n = keyed.count
         paths = keep_paths + [path]
-        current[name] = spark.read.parquet(*paths)
-        changes[name] = TableEntry(paths, written.schema.json(), high_water + n)
+        current[name] = spark.read.schema(frame.schema).parquet(*paths)
+        changes[name] = TableEntry(paths, frame.schema.json(), high_water + n)
         inserted.append((name, n))
     manifest = store.publish(changes, base)
     order = {n: i for i, n in enumerate(REPORT_ORDER)}
