@@ -110,3 +110,42 @@ def approx_customers_by_region(fact: DataFrame, dim_customer: DataFrame, relativ
         .groupBy("region")
         .agg(F.approx_count_distinct("customer_key", relative_error).cast("double").alias("approx_customers"))
     )
+
+
+def employee_sales(fact: DataFrame, dim_employee: DataFrame) -> DataFrame:
+    """Revenue, lines and distinct buyers per support employee, highest revenue first.
+
+    The fact is aggregated by employee key before it meets the dimension, so
+    the join sees one row per employee instead of one per sale.
+    """
+    per_key = (
+        fact.where(F.col("employee_key").isNotNull())
+        .groupBy("employee_key")
+        .agg(F.sum("total_amount").alias("revenue"),
+             F.count(F.lit(1)).cast("bigint").alias("lines"),
+             F.count_distinct("customer_key").cast("bigint").alias("customers"))
+    )
+    emp = dim_employee.select("employee_key", "first_name", "last_name", "title")
+    return (
+        per_key.join(emp, "employee_key", "inner")
+        .select("employee_key", "first_name", "last_name", "title", "revenue", "lines", "customers")
+        .orderBy(F.col("revenue").desc(), F.col("employee_key").asc())
+    )
+
+
+def monthly_revenue(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Revenue, quantity and lines per calendar month over the whole fact.
+
+    The fact is first summed per date key (bounded by the calendar), then the
+    days are rolled up to months.
+    """
+    per_day = fact.groupBy("date_key").agg(
+        F.sum("total_amount").alias("_r"), F.sum("quantity").alias("_q"), F.count(F.lit(1)).alias("_n"))
+    return (
+        per_day.join(dim_date.select("date_key", "year", "month"), "date_key", "inner")
+        .groupBy("year", "month")
+        .agg(F.sum("_r").cast("decimal(20,2)").alias("revenue"),
+             F.sum("_q").cast("bigint").alias("quantity_sold"),
+             F.sum("_n").cast("bigint").alias("lines"))
+        .orderBy("year", "month")
+    )

@@ -434,6 +434,16 @@ def artist_sales(spark: SparkSession, source_dir: str, start_date: str = "2023-0
                                 start_date, end_date)
 
 
+def employee_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse(spark, source_dir)
+    return reports.employee_sales(w["fact_sales"], w["dim_employee"])
+
+
+def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse(spark, source_dir)
+    return reports.monthly_revenue(w["fact_sales"], w["dim_date"])
+
+
 # ---------------------------------------------------------------- OLAP
 
 def olap_query(spark: SparkSession, source_dir: str, query: olap.OLAPQuery | None = None) -> DataFrame:

@@ -415,6 +415,19 @@ WHERE d.date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
 GROUP BY r.artist_key, r.name ORDER BY revenue DESC, r.artist_key
 """)
 
+EMPLOYEE_SALES = _with(STAR, """
+SELECT e.employee_key, e.first_name, e.last_name, e.title, CAST(SUM(f.total_amount) AS DECIMAL(20,2)) AS revenue,
+    COUNT(*) AS lines, COUNT(DISTINCT f.customer_key) AS customers
+FROM fact_sales f JOIN dim_employee e ON f.employee_key = e.employee_key
+GROUP BY e.employee_key, e.first_name, e.last_name, e.title ORDER BY revenue DESC, e.employee_key
+""")
+
+MONTHLY_REVENUE = _with(STAR, """
+SELECT d.year, d.month, CAST(SUM(f.total_amount) AS DECIMAL(20,2)) AS revenue, SUM(f.quantity) AS quantity_sold,
+    COUNT(*) AS lines
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.year, d.month ORDER BY d.year, d.month
+""")
+
 OLAP_QUERY = _with(STAR, """
 SELECT f.media_type_key, CAST(SUM(f.total_amount) AS DECIMAL(20,2)) AS total_sales, COUNT(*) AS count
 FROM fact_sales f LEFT JOIN dim_date d ON f.date_key = d.date_key
