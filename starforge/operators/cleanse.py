@@ -7,7 +7,8 @@ to NULL.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -204,35 +205,76 @@ REPOINTED = [
 ]
 
 
+def cleanse_table(
+    name: str,
+    df: DataFrame,
+    specs: dict[str, TableSpec] | None = None,
+    numeric_defaults: dict[str, object] | None = None,
+    collation: str = "exact",
+) -> DataFrame:
+    """The row-local rules of the chain for one table: dedupe, fill, trim, ranges, countries."""
+    specs = specs or model.SOURCE_TABLES
+    out = dedupe_by_key(df, specs[name].key)
+    if name in model.FILL_TEXT:
+        out = fill_required(out, model.FILL_TEXT[name], defaults=numeric_defaults)
+    if name in model.TRIM_COLUMNS:
+        out = trim_strings(out, model.TRIM_COLUMNS[name])
+    rules = rules_for(name)
+    if rules:
+        out = drop_out_of_range(out, rules)
+    if name == "store_customer":
+        out = standardize_countries(out, collation)
+    return out
+
+
+# Cleansing waves: every table's parents are in earlier waves.
+CLEANSE_WAVES = [
+    ["artist", "genre", "media_type", "employee", "playlist"],
+    ["album", "store_customer"],
+    ["track", "invoice"],
+    ["invoice_line", "playlist_track"],
+]
+
+
 def cleanse_tables(
     tables: dict[str, DataFrame],
     specs: dict[str, TableSpec] | None = None,
     numeric_defaults: dict[str, dict[str, object]] | None = None,
     collation: str = "exact",
+    finish: Callable[[str, DataFrame], DataFrame] | None = None,
+    parallel: int = 4,
 ) -> dict[str, DataFrame]:
     """The fixed rule chain over every given table.
 
-    Order: dedupe by key; fill required text; drop orphans parents first; trim
-    spaces; drop out-of-range rows; standardise countries; drop orphans again,
-    so that no child of a removed row survives.
+    The chain is: dedupe by key; fill required text; drop orphans parents
+    first; trim spaces; drop out-of-range rows; standardise countries; drop
+    orphans again, so that no child of a removed row survives. No rule but the
+    orphan checks changes which keys or references a table holds, and the
+    final parents are a subset of the parents of the first orphan pass, so one
+    orphan check per table against its final parents gives the same result.
+    Tables are therefore finished parents first, and ``finish`` (for example
+    a write that returns the written table) lets children read their parents
+    from storage instead of recomputing them.
     """
     specs = specs or model.SOURCE_TABLES
     numeric_defaults = numeric_defaults or {}
-    out = dedupe_tables(tables, specs)
-    for name, cols in model.FILL_TEXT.items():
-        if name in out:
-            out[name] = fill_required(out[name], cols, defaults=numeric_defaults.get(name))
-    out = drop_orphans(out, specs)
-    for name, cols in model.TRIM_COLUMNS.items():
-        if name in out:
-            out[name] = trim_strings(out[name], cols)
-    for name in list(out):
-        rules = rules_for(name)
-        if rules:
-            out[name] = drop_out_of_range(out[name], rules)
-    if "store_customer" in out:
-        out["store_customer"] = standardize_countries(out["store_customer"], collation)
-    return drop_orphans(out, specs)
+    done: dict[str, DataFrame] = {}
+
+    def one(name: str) -> DataFrame:
+        out = cleanse_table(name, tables[name], specs, numeric_defaults.get(name), collation)
+        refs = [(fk.column, done[fk.parent], fk.parent_column) for fk in specs[name].foreign_keys
+                if fk.parent != name and fk.parent in done]
+        if refs:
+            out = keep_referenced(out, refs)
+        return finish(name, out) if finish else out
+
+    # Tables of one wave are independent; when ``finish`` runs Spark jobs they go side by side.
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for wave in CLEANSE_WAVES:
+            names = [n for n in wave if n in tables]
+            for name, df in zip(names, pool.map(one, names)):
+                done[name] = df
+    return done
 
 
 def repair_tables(

@@ -220,10 +220,25 @@ def clamp_future_dates(spark: SparkSession, source_dir: str, as_of: str = model.
     return cleanse.clamp_future_dates(inv, "invoice_date", as_of).select("invoice_id", "invoice_date")
 
 
+def _cleanse_written(store: TableStore, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Cleanse, writing each table as soon as it is final; publish all together at the end."""
+    entries: dict[str, TableEntry] = {}
+
+    def finish(name: str, df: DataFrame) -> DataFrame:
+        path = store.write_folder(name, df)
+        entries[name] = TableEntry([path], df.schema.json(), 0)
+        return store.spark.read.schema(df.schema).parquet(path)
+
+    base = store.manifest()
+    cleaned = cleanse.cleanse_tables(raw, finish=finish)
+    manifest = store.publish(entries, base)
+    return {n: store.table(n, manifest) for n in cleaned}
+
+
 def source_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleanse all eleven tables by the fixed rule chain; rows read and kept per table."""
     raw = _tables(spark, source_dir)
-    cleaned = _write_all(_store(spark, "cleanse"), cleanse.cleanse_tables(raw))
+    cleaned = _cleanse_written(_store(spark, "cleanse"), raw)
     rows_in = row_counts(raw).withColumnRenamed("row_count", "rows_in")
     rows_out = row_counts(cleaned).withColumnRenamed("row_count", "rows_out")
     return rows_in.join(rows_out, "table_name")
@@ -573,7 +588,7 @@ def nightly_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = m
     root = new_work_dir(spark, "nightly")
     audit = TableStore(spark, f"{root}/audit")
     _write_all(audit, {"audit_findings": quality.audit_report(raw, as_of)})
-    cleaned = _write_all(TableStore(spark, f"{root}/cleansed"), cleanse.cleanse_tables(raw))
+    cleaned = _cleanse_written(TableStore(spark, f"{root}/cleansed"), raw)
     repaired, id_map = cleanse.repair_tables(cleaned, as_of)
     repaired = _write_all(TableStore(spark, f"{root}/repaired"), {**repaired, "id_map": id_map})
     source = {n: repaired.get(n, cleaned[n]) for n in model.SOURCE_TABLES}

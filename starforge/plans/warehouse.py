@@ -10,6 +10,8 @@ repeats rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ from ..operators.keys import assign_surrogate_keys, new_rows_only
 from ..sources.store import Manifest, TableEntry, TableStore
 
 
+# Load order in waves: each table looks up keys only in tables of earlier waves.
+LOAD_WAVES = [
+    ["dim_artist", "dim_genre", "dim_media_type", "dim_employee", "dim_customer", "dim_date"],
+    ["dim_album"],
+    ["dim_track"],
+    [FACT],
+]
+
+
 def _rows_for(name: str, src: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
     if name == "dim_date":
         return date_rows(src[DATE_DIMENSION.source])
@@ -38,13 +49,15 @@ def load_tables(
     empty_first: bool = False,
     reseed: bool = False,
     tables: list[str] | None = None,
+    parallel: int = 4,
 ) -> tuple[Manifest, DataFrame]:
     """Load every warehouse table from ``sources`` and publish once.
 
     ``empty_first`` loads into emptied tables (keeping their schemas); the key
     high-water marks carry over unless ``reseed``. Returns the published
     manifest and the rows inserted per table. ``tables`` loads only the named
-    tables, which must include the dimensions they look up.
+    tables, which must include the dimensions they look up. Up to
+    ``parallel`` independent tables are loaded at the same time.
     """
     spark = store.spark
     base = base or store.manifest()
@@ -52,7 +65,9 @@ def load_tables(
     current: dict[str, DataFrame] = {}
     changes: dict[str, TableEntry] = {}
     inserted: list[tuple[str, int]] = []
-    for name in [n for n in DIMENSION_ORDER + [FACT] if tables is None or n in tables]:
+    wanted = [n for n in DIMENSION_ORDER + [FACT] if tables is None or n in tables]
+
+    def load_one(name: str) -> tuple[str, DataFrame, TableEntry, int]:
         prior = base.tables.get(name)
         high_water = 0 if (reseed or prior is None) else prior.last_key
         keep_paths = [] if (empty_first or prior is None) else prior.paths
@@ -63,11 +78,19 @@ def load_tables(
         keyed = assign_surrogate_keys(rows, NATURAL_KEY_OF[name], KEY_OF[name], high_water)
         frame = keyed.frame.select(*FACT_COLUMNS) if name == FACT else keyed.frame
         path = store.write_folder(name, frame)
-        n = keyed.count
         paths = keep_paths + [path]
-        current[name] = spark.read.schema(frame.schema).parquet(*paths)
-        changes[name] = TableEntry(paths, frame.schema.json(), high_water + n)
-        inserted.append((name, n))
+        table = spark.read.schema(frame.schema).parquet(*paths)
+        return name, table, TableEntry(paths, frame.schema.json(), high_water + keyed.count), keyed.count
+
+    # Tables in one wave look up only tables of earlier waves, so their Spark
+    # jobs are independent and are submitted side by side.
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for wave in LOAD_WAVES:
+            names = [n for n in wave if n in wanted]
+            for name, table, entry, n in pool.map(load_one, names):
+                current[name] = table
+                changes[name] = entry
+                inserted.append((name, n))
     manifest = store.publish(changes, base)
     order = {n: i for i, n in enumerate(REPORT_ORDER)}
     report = spark.createDataFrame(sorted(inserted, key=lambda r: order[r[0]]),
