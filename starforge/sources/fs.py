@@ -33,9 +33,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file; it becomes visible when the stream is closed."""
+    """Write a new small text file; an existing file is never replaced."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

@@ -4,14 +4,17 @@ Lines are read as a stream in any order and batching. A streaming aggregation
 keeps, per invoice line id, the row that the batch load would keep (the
 smallest by the other columns), in the checkpointed state store. Each
 micro-batch resolves the lines whose kept row changed against the static
-dimensions and writes them to a folder named after its batch id, overwriting
-on replay, so a restart neither loses nor repeats lines. The fact is the
+dimensions and writes them to a new folder under its batch id; a replayed
+batch writes the same rows again beside the first attempt, and readers take
+one version per line, so a restart neither loses nor repeats lines. The fact is the
 newest version of each line across batch folders; a line whose new version no
 longer resolves is written as a tombstone.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +48,9 @@ def read_stream_fact(spark: SparkSession, root: str) -> DataFrame:
     if not fs.list_dirs(spark, path):
         return spark.createDataFrame([], _empty_schema())
     versions = spark.read.parquet(path)
+    values = [c for c in versions.columns if c not in ("invoice_line_id", "attempt")]
     newest = versions.groupBy("invoice_line_id").agg(
-        F.max_by(F.struct(*[c for c in versions.columns if c != "invoice_line_id"]), F.col("batch")).alias("_v"))
+        F.max_by(F.struct(*values), F.struct("batch", "attempt")).alias("_v"))
     return newest.where(F.col("_v.live")).select(
         "invoice_line_id", *[F.col(f"_v.{c}").alias(c) for c in FACT_COLUMNS if c != "invoice_line_id"]
     ).select(*FACT_COLUMNS)
@@ -97,10 +101,14 @@ def start_fact_stream(
         dead = gone.select(
             *[F.col(c) if c == "invoice_line_id" else F.lit(None).cast(live.schema[c].dataType).alias(c)
               for c in FACT_COLUMNS], F.lit(False).alias("live"))
-        out = f"{fact_path}/batch={batch_id}"
-        live.unionByName(dead).write.mode("overwrite").parquet(out)
-        issued = spark.read.parquet(out).agg(F.max("sales_key")).first()[0]
-        fs.write_text(spark, f"{_keys_folder(root)}/{batch_id:012d}", str(max(int(issued or 0), high_water)))
+        # A replayed batch writes a new attempt folder beside any earlier one; attempts of one
+        # batch hold the same rows, so readers may take either and nothing is deleted.
+        out = f"{fact_path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        live.unionByName(dead).write.mode("errorifexists").parquet(out)
+        marker = f"{_keys_folder(root)}/{batch_id:012d}"
+        if not fs.exists(spark, marker):
+            issued = spark.read.parquet(out).agg(F.max("sales_key")).first()[0]
+            fs.write_text(spark, marker, str(max(int(issued or 0), high_water)))
 
     writer = (
         best.writeStream.outputMode("update")

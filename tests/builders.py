@@ -1,4 +1,7 @@
-"""Small source tables built in the tests; every table not given is empty."""
+"""Small source tables built in the tests; every table not given is empty.
+
+Names, addresses and e-mails here are made up for the tests.
+"""
 
 from __future__ import annotations
 
