@@ -186,6 +186,24 @@ def pivot_cube(view: DataFrame) -> DataFrame:
     )
 
 
+def cube_from_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The long cube computed from the fact directly; equal to pivot_cube of the star view.
+
+    Every cube level is an attribute of the date, genre, media type or album
+    (through it, the artist) dimension, so the fact is first summed per
+    (date, genre, media type, album) key, combined map-side, and only those
+    cells meet the dimensions. Fact rows without an album key are left out,
+    as the star view leaves them out.
+    """
+    cells = (
+        fact.where(F.col("album_key").isNotNull())
+        .groupBy("date_key", "genre_key", "media_type_key", "album_key")
+        .agg(F.sum("total_amount").alias("total_amount"))
+    )
+    named = wide_view(cells, dims, CUBE_LEVELS)
+    return pivot_cube(named)
+
+
 def wide_cube(cube: DataFrame, members: list[tuple[str, str, str]]) -> DataFrame:
     """Pivot the long cube for presentation: date levels down, the given column members across.
 

@@ -11,16 +11,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _per_customer(fact: DataFrame) -> DataFrame:
+    """The fact summed per customer key, combined map-side: one row per buying customer."""
+    return fact.groupBy("customer_key").agg(
+        F.sum("total_amount").alias("_spent"), F.count(F.lit(1)).alias("_lines"))
+
+
 def spending_by_region(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Distinct buyers, total spent and average line amount per customer country."""
+    """Distinct buyers, total spent and average line amount per customer country.
+
+    The fact is summed per customer before it meets the customer dimension,
+    so each row of the join is one distinct buyer and the distinct count
+    becomes a plain count.
+    """
     cust = dim_customer.select("customer_key", F.col("country").alias("region"))
     return (
-        fact.select("customer_key", "total_amount").join(cust, "customer_key", "inner")
+        _per_customer(fact).join(cust, "customer_key", "inner")
         .groupBy("region")
         .agg(
-            F.count_distinct("customer_key").cast("bigint").alias("number_of_customers"),
-            F.sum("total_amount").alias("total_spending"),
-            F.count(F.lit(1)).alias("_lines"),
+            F.count(F.lit(1)).cast("bigint").alias("number_of_customers"),
+            F.sum("_spent").cast("decimal(20,2)").alias("total_spending"),
+            F.sum("_lines").alias("_lines"),
         )
         .select("region", "number_of_customers", "total_spending",
                 (F.col("total_spending").cast("double") / F.col("_lines")).alias("average_order_value"))
@@ -45,15 +56,24 @@ def _year_dates(dim_date: DataFrame, year: int) -> DataFrame:
     return dim_date.where(F.col("year") == F.lit(year)).select("date_key")
 
 
+def _sold_in_year(fact: DataFrame, dim_date: DataFrame, year: int, key: str) -> DataFrame:
+    """Quantity and revenue per ``key`` over the fact rows dated in ``year``, combined map-side."""
+    return (
+        fact.select("date_key", key, "quantity", "total_amount")
+        .join(_year_dates(dim_date, year), "date_key", "inner")
+        .groupBy(key)
+        .agg(F.sum("quantity").alias("_q"), F.sum("total_amount").alias("_r"))
+    )
+
+
 def track_sales(fact: DataFrame, dim_track: DataFrame, dim_date: DataFrame, year: int = 2023) -> DataFrame:
     """Quantity sold and revenue per track name in one year, highest revenue first."""
     tracks = dim_track.select("track_key", F.col("name").alias("track_name"))
     return (
-        fact.select("date_key", "track_key", "quantity", "total_amount")
-        .join(_year_dates(dim_date, year), "date_key", "inner")
+        _sold_in_year(fact, dim_date, year, "track_key")
         .join(tracks, "track_key", "inner")
         .groupBy("track_name")
-        .agg(F.sum("quantity").cast("bigint").alias("quantity_sold"), F.sum("total_amount").alias("revenue"))
+        .agg(F.sum("_q").cast("bigint").alias("quantity_sold"), F.sum("_r").cast("decimal(20,2)").alias("revenue"))
         .orderBy(F.col("revenue").desc(), F.col("track_name").asc_nulls_last())
     )
 
@@ -70,11 +90,10 @@ def album_sales(fact: DataFrame, dim_album: DataFrame, dim_date: DataFrame, year
     """Quantity sold and revenue per album title in one year, highest revenue first."""
     albums = dim_album.select("album_key", F.col("title").alias("album_title"))
     return (
-        fact.select("date_key", "album_key", "quantity", "total_amount")
-        .join(_year_dates(dim_date, year), "date_key", "inner")
+        _sold_in_year(fact, dim_date, year, "album_key")
         .join(albums, "album_key", "inner")
         .groupBy("album_title")
-        .agg(F.sum("quantity").cast("bigint").alias("quantity_sold"), F.sum("total_amount").alias("revenue"))
+        .agg(F.sum("_q").cast("bigint").alias("quantity_sold"), F.sum("_r").cast("decimal(20,2)").alias("revenue"))
         .orderBy(F.col("revenue").desc(), F.col("album_title").asc_nulls_last())
     )
 
@@ -103,10 +122,14 @@ def artist_sales(
 
 
 def approx_customers_by_region(fact: DataFrame, dim_customer: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per country from a mergeable sketch; no exact distinct shuffle."""
+    """Estimated distinct buyers per country from a mergeable sketch.
+
+    The fact is first reduced to its distinct customer keys, combined
+    map-side, so the sketch sees one value per buyer.
+    """
     cust = dim_customer.select("customer_key", F.col("country").alias("region"))
     return (
-        fact.select("customer_key").join(cust, "customer_key", "inner")
+        fact.select("customer_key").distinct().join(cust, "customer_key", "inner")
         .groupBy("region")
         .agg(F.approx_count_distinct("customer_key", relative_error).cast("double").alias("approx_customers"))
     )

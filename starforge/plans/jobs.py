@@ -493,9 +493,18 @@ def coerce_join_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
-def _view(w: dict[str, DataFrame]) -> DataFrame:
+def _kept(w: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The warehouse with fact and album rows that the key check keeps."""
     _, fact, album = olap.coerce_join_keys(w["fact_sales"], w)
-    return olap.star_view(fact, {**w, "dim_album": album})
+    return {**w, "fact_sales": fact, "dim_album": album}
+
+
+def _view(w: dict[str, DataFrame], attributes: list[str] | None = None) -> DataFrame:
+    """The star view, or only the attributes a query needs (fewer dimension joins)."""
+    k = _kept(w)
+    if attributes is None:
+        return olap.star_view(k["fact_sales"], k)
+    return olap.wide_view(k["fact_sales"], k, attributes)
 
 
 def star_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -503,7 +512,8 @@ def star_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pivot_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    return olap.pivot_cube(_view(warehouse(spark, source_dir)))
+    k = _kept(warehouse(spark, source_dir))
+    return olap.cube_from_fact(k["fact_sales"], k)
 
 
 def olap_slice(spark: SparkSession, source_dir: str, year: int = 2023, genre: str = "Rock") -> DataFrame:
@@ -512,15 +522,17 @@ def olap_slice(spark: SparkSession, source_dir: str, year: int = 2023, genre: st
 
 def olap_dice(spark: SparkSession, source_dir: str, genres: tuple[str, ...] = ("Rock", "Jazz"),
               year: int = 2023, quarters: tuple[int, ...] = (1, 2)) -> DataFrame:
-    return olap.olap_dice(star_view(spark, source_dir), list(genres), year, list(quarters))
+    view = _view(warehouse(spark, source_dir), ["genre_name", "year", "quarter"])
+    return olap.olap_dice(view, list(genres), year, list(quarters))
 
 
 def olap_drill_down(spark: SparkSession, source_dir: str, genre: str = "Rock", year: int = 2023) -> DataFrame:
-    return olap.olap_drill_down(star_view(spark, source_dir), genre, year)
+    view = _view(warehouse(spark, source_dir), ["genre_name", "year", "month"])
+    return olap.olap_drill_down(view, genre, year)
 
 
 def olap_roll_up(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
-    return olap.olap_roll_up(star_view(spark, source_dir), year)
+    return olap.olap_roll_up(_view(warehouse(spark, source_dir), ["year", "quarter"]), year)
 
 
 @dataclass
@@ -528,6 +540,7 @@ class CubeSession:
     key_report: DataFrame
     view: DataFrame
     cube: DataFrame
+    tables: dict[str, DataFrame]
     csv_path: str | None = None
     slice: DataFrame | None = None
     dice: DataFrame | None = None
@@ -539,10 +552,11 @@ def cube_session(spark: SparkSession, source_dir: str) -> CubeSession:
     """Check keys, then build the wide view and the long cube (written once, reused below)."""
     w = warehouse(spark, source_dir)
     report, fact, album = olap.coerce_join_keys(w["fact_sales"], w)
-    view = olap.star_view(fact, {**w, "dim_album": album})
+    kept = {**w, "fact_sales": fact, "dim_album": album}
+    view = olap.star_view(fact, kept)
     store = _store(spark, "cube")
-    written = _write_all(store, {"cube": olap.pivot_cube(view), "key_report": report})
-    return CubeSession(written["key_report"], view, written["cube"])
+    written = _write_all(store, {"cube": olap.cube_from_fact(fact, kept), "key_report": report})
+    return CubeSession(written["key_report"], view, written["cube"], kept)
 
 
 def cube_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -551,9 +565,10 @@ def cube_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     s.csv_path = new_work_dir(spark, "cube-export")
     csv_io.write_cube_csv(s.cube, s.csv_path)
     s.slice = olap.olap_slice(s.cube)
-    s.dice = olap.olap_dice(s.view)
-    s.drill_down = olap.olap_drill_down(s.view)
-    s.roll_up = olap.olap_roll_up(s.view)
+    fact = s.tables["fact_sales"]
+    s.dice = olap.olap_dice(olap.wide_view(fact, s.tables, ["genre_name", "year", "quarter"]))
+    s.drill_down = olap.olap_drill_down(olap.wide_view(fact, s.tables, ["genre_name", "year", "month"]))
+    s.roll_up = olap.olap_roll_up(olap.wide_view(fact, s.tables, ["year", "quarter"]))
     results = _write_all(_store(spark, "cube-ops"), {
         "slice": s.slice, "dice": s.dice, "drill_down": s.drill_down, "roll_up": s.roll_up})
     s.slice, s.dice, s.drill_down, s.roll_up = (results[n] for n in ("slice", "dice", "drill_down", "roll_up"))
