@@ -148,8 +148,7 @@ def audit_report(
     cols = ["table_name", "check_name", "column_name", "detail", "violations"]
     null_s = F.lit(None).cast("string")
     parts = [
-        audit_nulls(tables, specs).select("table_name", F.lit("nulls").alias("check_name"), "column_name",
-                                          null_s.alias("detail"), F.col("null_count").alias("violations")),
+        _column_checks(tables, specs, as_of),
         audit_duplicate_keys(tables, specs).join(
             _key_names(tables, specs), "table_name").select(
             "table_name", F.lit("duplicate_key").alias("check_name"), "column_name",
@@ -157,11 +156,6 @@ def audit_report(
         audit_foreign_keys(tables, specs).select("table_name", F.lit("foreign_key").alias("check_name"),
                                                  "column_name", null_s.alias("detail"),
                                                  F.col("orphans").alias("violations")),
-        audit_negatives(tables).select("table_name", F.lit("negative").alias("check_name"), "column_name",
-                                       null_s.alias("detail"), F.col("negatives").alias("violations")),
-        audit_future_dates(tables, as_of).select("table_name", F.lit("future_date").alias("check_name"),
-                                                 "column_name", null_s.alias("detail"),
-                                                 F.col("future_count").alias("violations")),
         audit_redundant_rows(tables, specs).select("table_name", F.lit("redundant").alias("check_name"),
                                                    null_s.alias("column_name"), null_s.alias("detail"),
                                                    F.col("redundant_groups").alias("violations")),
@@ -169,6 +163,26 @@ def audit_report(
     return _union([p.select(*cols) for p in parts]).where(F.col("violations") > 0)
 
 
+def _column_checks(tables: dict[str, DataFrame], specs: dict[str, TableSpec], as_of: str) -> DataFrame:
+    """The null, sign and future-date counts of each table in one aggregation pass over it."""
+    t = as_of_literal(as_of)
+    frames = []
+    for n, df in tables.items():
+        checks = [("nulls", c, F.col(c).isNull()) for c in specs[n].required_columns]
+        checks += [("negative", c, F.col(c) < 0) for c in model.SIGNED_COLUMNS.get(n, [])]
+        checks += [("future_date", c, F.col(c) > t) for c in model.DATE_COLUMNS.get(n, [])]
+        names = [f"_{i}" for i in range(len(checks))]
+        row = df.agg(*[F.count_if(cond).alias(a) for (_, _, cond), a in zip(checks, names)])
+        labels = F.broadcast(df.sparkSession.createDataFrame(
+            [(a, check, col) for a, (check, col, _) in zip(names, checks)],
+            "_slot string, check_name string, column_name string"))
+        long = row.unpivot([], names, "_slot", "violations").join(labels, "_slot")
+        frames.append(long.select(F.lit(n).alias("table_name"), "check_name", "column_name",
+                                  F.lit(None).cast("string").alias("detail"),
+                                  F.col("violations").cast("bigint").alias("violations")))
+    return _union(frames)
+
+
 def _key_names(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
     spark: SparkSession = next(iter(tables.values())).sparkSession
     return F.broadcast(spark.createDataFrame([(n, ",".join(specs[n].key)) for n in tables],

@@ -215,6 +215,22 @@ AUDIT_REDUNDANT_ROWS = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS redundant_groups, COALESCE(SUM(n), 0) AS redundant_rows FROM "
     f"(SELECT COUNT(*) AS n FROM {t} GROUP BY {cols} HAVING COUNT(*) > 1)" for t, cols in _NON_KEY.items())
 
+_KEY_NAMES = " ".join(f"WHEN '{t}' THEN '{k}'" for t, k in _KEYS)
+
+SOURCE_AUDIT_REPORT = f"""
+SELECT table_name, 'nulls' AS check_name, column_name, CAST(NULL AS VARCHAR) AS detail, null_count AS violations
+    FROM ({AUDIT_NULLS}) WHERE null_count > 0
+UNION ALL SELECT table_name, 'duplicate_key',
+    CASE table_name {_KEY_NAMES} ELSE 'playlist_id,track_id' END, key_value, occurrences
+    FROM ({AUDIT_DUPLICATE_KEYS})
+UNION ALL SELECT table_name, 'foreign_key', column_name, NULL, orphans FROM ({AUDIT_FOREIGN_KEYS}) WHERE orphans > 0
+UNION ALL SELECT table_name, 'negative', column_name, NULL, negatives FROM ({AUDIT_NEGATIVES}) WHERE negatives > 0
+UNION ALL SELECT table_name, 'future_date', column_name, NULL, future_count FROM ({AUDIT_FUTURE_DATES})
+    WHERE future_count > 0
+UNION ALL SELECT table_name, 'redundant', NULL, NULL, redundant_groups FROM ({AUDIT_REDUNDANT_ROWS})
+    WHERE redundant_groups > 0
+"""
+
 VERIFY_REQUIRED = """
 SELECT 'album' AS table_name, album_id AS row_id FROM album WHERE title IS NULL OR artist_id IS NULL
 UNION ALL SELECT 'store_customer', customer_id FROM store_customer
@@ -264,6 +280,46 @@ VERIFY_STANDARD_VALUES = """
 SELECT DISTINCT country FROM store_customer WHERE country IN ('United States', 'US', 'United Kingdom', 'GB')
 """
 
+_CHECK_GRID = ", ".join(
+    [f"('duplicate_key', '{t}')" for t, _ in _KEYS] + ["('duplicate_key', 'playlist_track')"]
+    + [f"('required', '{t}')" for t in ("album", "store_customer", "employee", "track")]
+    + [f"('orphan', '{t}')" for t in ("album", "track", "store_customer", "invoice", "invoice_line",
+                                      "playlist_track")]
+    + [f"('whitespace', '{t}')" for t in ("store_customer", "employee", "track")]
+    + [f"('range', '{t}')" for t in ("track", "invoice", "invoice_line")]
+    + ["('country', 'store_customer')"])
+
+CLEANSE_VERIFICATION = f"""
+WITH grid(check_name, table_name) AS (VALUES {_CHECK_GRID}),
+found AS (
+    SELECT 'duplicate_key' AS check_name, table_name, COUNT(*) AS n FROM ({AUDIT_DUPLICATE_KEYS}) GROUP BY table_name
+    UNION ALL SELECT 'required', table_name, COUNT(*) FROM ({VERIFY_REQUIRED}) GROUP BY table_name
+    UNION ALL SELECT 'orphan', table_name, COUNT(*) FROM ({VERIFY_ORPHANS}) GROUP BY table_name
+    UNION ALL SELECT 'whitespace', table_name, COUNT(*) FROM ({VERIFY_WHITESPACE}) GROUP BY table_name
+    UNION ALL SELECT 'range', table_name, COUNT(*) FROM ({VERIFY_RANGES}) GROUP BY table_name
+    UNION ALL SELECT 'country', 'store_customer', COUNT(*) FROM ({VERIFY_STANDARD_VALUES}))
+SELECT g.check_name, g.table_name, COALESCE(f.n, 0) AS violations
+FROM grid g LEFT JOIN found f ON g.check_name = f.check_name AND g.table_name = f.table_name
+"""
+
+STAGE_TABLES = """
+SELECT 'artist' AS table_name, COUNT(*) AS row_count FROM artist UNION ALL
+SELECT 'album', COUNT(*) FROM album UNION ALL SELECT 'genre', COUNT(*) FROM genre UNION ALL
+SELECT 'media_type', COUNT(*) FROM media_type UNION ALL SELECT 'track', COUNT(*) FROM track UNION ALL
+SELECT 'employee', COUNT(*) FROM employee UNION ALL SELECT 'store_customer', COUNT(*) FROM store_customer UNION ALL
+SELECT 'invoice', COUNT(*) FROM invoice UNION ALL SELECT 'invoice_line', COUNT(*) FROM invoice_line
+"""
+
+# Characters that Python's str.strip() removes, listed one by one for the regular expression.
+_WHITE = r"[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+NORMALIZE_EMAIL = f"""
+SELECT customer_id, email,
+    CASE WHEN regexp_matches(e, '^[^@]+@[^@]+\\.[^@]') THEN e END AS normalized
+FROM (SELECT customer_id, email, lower(regexp_replace(email, '^{_WHITE}+|{_WHITE}+$', '', 'g')) AS e
+      FROM store_customer)
+"""
+
 DEDUPE_BY_KEY = _with(DEDUPED, "SELECT * FROM d_line")
 
 FILL_REQUIRED = """
