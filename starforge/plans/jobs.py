@@ -62,6 +62,7 @@ def read_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, source_dir: str, table: str = "invoice_line", n: int = 5) -> DataFrame:
+    """The first n rows of a table ordered by all its columns, NULLs first; a repeatable quick look."""
     return quality.sample_rows(read_table(spark, source_dir, table), n)
 
 
@@ -99,30 +100,40 @@ def export_cube_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- audit and verification
 
 def profile_tables(spark: SparkSession, source_dir: str, prefix: str = "") -> DataFrame:
+    """Each declared column of the source tables whose name starts with ``prefix``.
+
+    Type, declared width, nullability, key role, parent and the table's row count.
+    """
     return quality.profile_tables(_tables(spark, source_dir), prefix=prefix)
 
 
 def audit_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every key and required column of the source tables, zeros included."""
     return quality.audit_nulls(_tables(spark, source_dir))
 
 
 def audit_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every key value held by two or more rows of a source table, with its number of rows."""
     return quality.audit_duplicate_keys(_tables(spark, source_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan counts for each of the eleven references, the manager self-reference included."""
     return quality.audit_foreign_keys(_tables(spark, source_dir))
 
 
 def audit_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of prices, quantities, totals, durations and sizes below zero."""
     return quality.audit_negatives(_tables(spark, source_dir, ["invoice_line", "invoice", "track"]))
 
 
 def audit_future_dates(spark: SparkSession, source_dir: str, as_of: str = model.DEFAULT_AS_OF) -> DataFrame:
+    """Counts of invoice, birth and hire dates later than the audit time."""
     return quality.audit_future_dates(_tables(spark, source_dir, ["invoice", "employee"]), as_of)
 
 
 def audit_redundant_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of rows equal in every non-key column, and the rows in them, per table."""
     return quality.audit_redundant_rows(_tables(spark, source_dir, [n for n in ALL if n != "playlist_track"]))
 
 
@@ -133,26 +144,32 @@ def source_audit_report(spark: SparkSession, source_dir: str, as_of: str = model
 
 
 def verify_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of album, customer, employee and track that still miss a required value."""
     return quality.verify_required(_tables(spark, source_dir, ["album", "store_customer", "employee", "track"]))
 
 
 def verify_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that break any of their table's references, each once."""
     return quality.verify_orphans(_tables(spark, source_dir))
 
 
 def verify_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer, employee and track rows whose checked name starts or ends with a space."""
     return quality.verify_whitespace(_tables(spark, source_dir, ["store_customer", "employee", "track"]))
 
 
 def verify_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Track, invoice and invoice line rows that break a range rule."""
     return quality.verify_ranges(_tables(spark, source_dir, ["track", "invoice", "invoice_line"]))
 
 
 def verify_standard_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct non-standard spellings of the USA and UK among customer countries."""
     return quality.verify_standard_values(read_table(spark, source_dir, "store_customer"))
 
 
 def cleanse_verification(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 28 post-cleansing check counts over the given tables, zeros included."""
     return quality.cleanse_verification(_tables(spark, source_dir))
 
 
@@ -178,18 +195,21 @@ def drop_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trim_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strip spaces from the names, contacts and titles of customers, employees and tracks; returns the tracks."""
     t = _tables(spark, source_dir, list(model.TRIM_COLUMNS))
     trimmed = {n: cleanse.trim_strings(t[n], cols) for n, cols in model.TRIM_COLUMNS.items()}
     return _write_all(_store(spark, "trim"), trimmed)["track"]
 
 
 def drop_out_of_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete out-of-range tracks, invoices and invoice lines, keeping NULLs; returns the lines."""
     t = _tables(spark, source_dir, ["track", "invoice", "invoice_line"])
     kept = {n: cleanse.drop_out_of_range(df, cleanse.rules_for(n)) for n, df in t.items()}
     return _write_all(_store(spark, "ranges"), kept)["invoice_line"]
 
 
 def standardize_countries(spark: SparkSession, source_dir: str, collation: str = "exact") -> DataFrame:
+    """Customers with the USA and UK spellings mapped to one standard value each."""
     return cleanse.standardize_countries(read_table(spark, source_dir, "store_customer"), collation)
 
 
@@ -216,6 +236,7 @@ def repoint_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clamp_future_dates(spark: SparkSession, source_dir: str, as_of: str = model.DEFAULT_AS_OF) -> DataFrame:
+    """Invoice ids with their dates, those after the run time set to it."""
     inv = read_table(spark, source_dir, "invoice")
     return cleanse.clamp_future_dates(inv, "invoice_date", as_of).select("invoice_id", "invoice_date")
 
@@ -254,16 +275,19 @@ def source_repair(spark: SparkSession, source_dir: str, as_of: str = model.DEFAU
 # ---------------------------------------------------------------- text standardisation and staging
 
 def title_case(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artist names as given and title-cased as staging does."""
     a = read_table(spark, source_dir, "artist")
     return a.select("artist_id", "name", title_case_expr("name").alias("titled"))
 
 
 def normalize_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer e-mails as given and normalised (trimmed lower case, or NULL when not an address)."""
     c = read_table(spark, source_dir, "store_customer")
     return c.select("customer_id", "email", normalize_email_expr("email").alias("normalized"))
 
 
 def truncate_to_width(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Track names and composers cut to their declared widths."""
     t = read_table(spark, source_dir, "track")
     spec = model.TRACK
     return t.select("track_id", truncate_expr("name", spec.column("name").width).alias("name"),
@@ -282,18 +306,22 @@ def stage_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staged_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer staging table, written as stg_store_customer."""
     return _staged_one(spark, source_dir, "store_customer")
 
 
 def staged_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employee staging table, written as stg_employee."""
     return _staged_one(spark, source_dir, "employee")
 
 
 def staged_track(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The track staging table, written as stg_track."""
     return _staged_one(spark, source_dir, "track")
 
 
 def staged_invoice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The invoice staging table, written as stg_invoice."""
     return _staged_one(spark, source_dir, "invoice")
 
 
@@ -336,43 +364,53 @@ def _dimension(spark: SparkSession, source_dir: str, name: str, needs: list[str]
 
 
 def dim_artist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The artist dimension, written on its own."""
     return _dimension(spark, source_dir, "dim_artist", ["dim_artist"])
 
 
 def dim_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The genre dimension, written on its own."""
     return _dimension(spark, source_dir, "dim_genre", ["dim_genre"])
 
 
 def dim_media_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The media type dimension, written on its own."""
     return _dimension(spark, source_dir, "dim_media_type", ["dim_media_type"])
 
 
 def dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employee dimension (names, title, manager id, hire date), written on its own."""
     return _dimension(spark, source_dir, "dim_employee", ["dim_employee"])
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension (names, company, postal address), written on its own."""
     return _dimension(spark, source_dir, "dim_customer", ["dim_customer"])
 
 
 def dim_album(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The album dimension, written after the artist dimension it looks up."""
     return _dimension(spark, source_dir, "dim_album", ["dim_artist", "dim_album"])
 
 
 def dim_track(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The track dimension, written after the album, media type and genre dimensions."""
     return _dimension(spark, source_dir, "dim_track",
                       ["dim_artist", "dim_genre", "dim_media_type", "dim_album", "dim_track"])
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension: one row per calendar date holding an invoice."""
     return _dimension(spark, source_dir, "dim_date", ["dim_date"])
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact of the warehouse built from the extracts."""
     return warehouse(spark, source_dir)["fact_sales"]
 
 
 def extract_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellable invoice lines joined to their invoice, track and customer."""
     t = cleanse.dedupe_tables(_tables(spark, source_dir, ["invoice_line", "invoice", "track", "store_customer"]))
     return extract_sales_rows(t["invoice_line"], t["invoice"], t["track"], t["store_customer"])
 
@@ -388,6 +426,7 @@ def lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, source_dir: str, high_water: int = 0) -> DataFrame:
+    """Dense surrogate keys for the distinct customer ids, after the given high-water mark."""
     c = read_table(spark, source_dir, "store_customer")
     return surrogate_keys_op(c, "customer_id", "customer_key", high_water)
 
@@ -413,48 +452,57 @@ def denormalize_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def spending_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers, total spent and average line amount per customer country."""
     w = warehouse(spark, source_dir)
     return reports.spending_by_region(w["fact_sales"], w["dim_customer"])
 
 
 def customer_share_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each country's percentage of all buying customers."""
     w = warehouse(spark, source_dir)
     return reports.customer_share_by_region(reports.spending_by_region(w["fact_sales"], w["dim_customer"]))
 
 
 def approx_customers_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per country from a sketch."""
     w = warehouse(spark, source_dir)
     return reports.approx_customers_by_region(w["fact_sales"], w["dim_customer"])
 
 
 def track_sales(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
+    """Quantity sold and revenue per track name in one year."""
     w = warehouse(spark, source_dir)
     return reports.track_sales(w["fact_sales"], w["dim_track"], w["dim_date"], year)
 
 
 def top_tracks(spark: SparkSession, source_dir: str, year: int = 2023, k: int = 20) -> DataFrame:
+    """The k best-selling track names of a year by revenue."""
     w = warehouse(spark, source_dir)
     return reports.top_tracks(w["fact_sales"], w["dim_track"], w["dim_date"], year, k)
 
 
 def album_sales(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
+    """Quantity sold and revenue per album title in one year."""
     w = warehouse(spark, source_dir)
     return reports.album_sales(w["fact_sales"], w["dim_album"], w["dim_date"], year)
 
 
 def artist_sales(spark: SparkSession, source_dir: str, start_date: str = "2023-01-01",
                  end_date: str = "2023-12-31") -> DataFrame:
+    """Quantity sold and revenue per artist over an inclusive date range."""
     w = warehouse(spark, source_dir)
     return reports.artist_sales(w["fact_sales"], w["dim_album"], w["dim_artist"], w["dim_date"],
                                 start_date, end_date)
 
 
 def employee_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and distinct buyers per support employee."""
     w = warehouse(spark, source_dir)
     return reports.employee_sales(w["fact_sales"], w["dim_employee"])
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, quantity and lines per calendar month."""
     w = warehouse(spark, source_dir)
     return reports.monthly_revenue(w["fact_sales"], w["dim_date"])
 
@@ -473,21 +521,25 @@ def olap_query(spark: SparkSession, source_dir: str, query: olap.OLAPQuery | Non
 
 
 def sales_by_album_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Preset ad-hoc query: total sales and rows per album key."""
     w = warehouse(spark, source_dir)
     return olap.olap_query(w["fact_sales"], w, olap.SALES_BY_ALBUM_KEY)
 
 
 def sales_by_genre_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Preset ad-hoc query: total sales and rows per genre key."""
     w = warehouse(spark, source_dir)
     return olap.olap_query(w["fact_sales"], w, olap.SALES_BY_GENRE_KEY)
 
 
 def sales_in_quarter(spark: SparkSession, source_dir: str, year: int = 2023, quarter: int = 1) -> DataFrame:
+    """Preset ad-hoc query: total sales and rows per date of one quarter of one year."""
     w = warehouse(spark, source_dir)
     return olap.olap_query(w["fact_sales"], w, olap.sales_in_quarter_query(year, quarter))
 
 
 def coerce_join_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cube's key check: rows read, dropped for a missing album key and kept, per table."""
     w = warehouse(spark, source_dir)
     report, _, _ = olap.coerce_join_keys(w["fact_sales"], w)
     return report
@@ -508,30 +560,36 @@ def _view(w: dict[str, DataFrame], attributes: list[str] | None = None) -> DataF
 
 
 def star_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact row with the attributes of all eight dimensions."""
     return _view(warehouse(spark, source_dir))
 
 
 def pivot_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The long sales cube: amount per populated date-level and genre, media type, artist cell."""
     k = _kept(warehouse(spark, source_dir))
     return olap.cube_from_fact(k["fact_sales"], k)
 
 
 def olap_slice(spark: SparkSession, source_dir: str, year: int = 2023, genre: str = "Rock") -> DataFrame:
+    """Total per day of one year for one genre, 0 on days that sold only other genres."""
     return olap.olap_slice(pivot_cube(spark, source_dir), year, genre)
 
 
 def olap_dice(spark: SparkSession, source_dir: str, genres: tuple[str, ...] = ("Rock", "Jazz"),
               year: int = 2023, quarters: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """Total per genre and quarter for chosen genres, one year and chosen quarters."""
     view = _view(warehouse(spark, source_dir), ["genre_name", "year", "quarter"])
     return olap.olap_dice(view, list(genres), year, list(quarters))
 
 
 def olap_drill_down(spark: SparkSession, source_dir: str, genre: str = "Rock", year: int = 2023) -> DataFrame:
+    """Total per month of one year for one genre."""
     view = _view(warehouse(spark, source_dir), ["genre_name", "year", "month"])
     return olap.olap_drill_down(view, genre, year)
 
 
 def olap_roll_up(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
+    """Total per quarter of one year over all genres."""
     return olap.olap_roll_up(_view(warehouse(spark, source_dir), ["year", "quarter"]), year)
 
 
