@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from .. import model
 from .keys import lookup_keys
 
 
@@ -68,6 +70,29 @@ FACT_COLUMNS = ["sales_key", "invoice_line_id", "date_key", "customer_key", "tra
                 "genre_key", "media_type_key", "employee_key", "quantity", "unit_price", "total_amount"]
 
 
+def warehouse_schemas(source_specs: dict | None = None) -> dict[str, T.StructType]:
+    """Declared schemas of the eight dimensions and the fact, derived from the source columns."""
+    specs = source_specs or model.SOURCE_TABLES
+    out: dict[str, T.StructType] = {}
+    for d in DIMENSIONS.values():
+        src = specs[d.source]
+        fields = [T.StructField(d.key, T.LongType()), T.StructField(d.natural_key, T.LongType())]
+        for c in d.columns:
+            if isinstance(c, Lookup):
+                fields.append(T.StructField(c.key, T.LongType()))
+            else:
+                fields.append(T.StructField(c, src.column(c).spark_type))
+        out[d.name] = T.StructType(fields)
+    out["dim_date"] = T.StructType([T.StructField("date_key", T.LongType()), T.StructField("date", T.DateType())]
+                                   + [T.StructField(c, T.IntegerType()) for c in ("day", "month", "year", "quarter")])
+    money = T.DecimalType(10, 2)
+    out[FACT] = T.StructType(
+        [T.StructField(c, T.LongType()) for c in FACT_COLUMNS[:9]]
+        + [T.StructField("quantity", T.IntegerType()), T.StructField("unit_price", money),
+           T.StructField("total_amount", money)])
+    return out
+
+
 def dimension_rows(source: DataFrame, spec: DimensionSpec, dims: dict[str, DataFrame]) -> DataFrame:
     """Natural key and attributes of a dimension, references resolved to keys.
 

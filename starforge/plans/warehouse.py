@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.cleanse import dedupe_tables
 from ..operators.dimensions import (
     DATE_DIMENSION, DIMENSION_ORDER, DIMENSIONS, FACT, FACT_COLUMNS, KEY_OF, NATURAL_KEY_OF, REPORT_ORDER,
-    date_rows, dimension_rows, fact_rows,
+    date_rows, dimension_rows, fact_rows, warehouse_schemas,
 )
 from ..operators.keys import assign_surrogate_keys, new_rows_only
 from ..sources.store import Manifest, TableEntry, TableStore
@@ -98,6 +98,11 @@ def load_tables(
     return manifest, report
 
 
+def create_warehouse(store: TableStore) -> list[str]:
+    """Create the empty warehouse tables with their declared schemas; existing tables are kept."""
+    return store.create_tables(warehouse_schemas())
+
+
 def warehouse_tables(store: TableStore, manifest: Manifest | None = None) -> dict[str, DataFrame]:
     m = manifest or store.manifest()
     return {n: store.table(n, m) for n in DIMENSION_ORDER + [FACT] if n in m.tables}

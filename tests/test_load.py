@@ -124,3 +124,24 @@ def test_two_partial_loads_equal_one_full_load(spark):
         assert a[name].count() == b[name].count(), name
     assert a["fact_sales"].agg(F.sum("total_amount")).first()[0] == \
         b["fact_sales"].agg(F.sum("total_amount")).first()[0]
+
+
+def test_created_schemas_match_loaded_tables_and_compaction_keeps_rows(spark):
+    st = store(spark, "t-create")
+    assert len(wh.create_warehouse(st)) == 9
+    assert wh.create_warehouse(st) == []
+    empty = wh.warehouse_tables(st)
+    src = small_source(spark)
+    early = dict(src, invoice=src["invoice"].where(F.col("invoice_id") < 3))
+    wh.incremental_load(st, early)
+    wh.incremental_load(st, src)
+    loaded = wh.warehouse_tables(st)
+    for name, df in loaded.items():
+        assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in empty[name].schema], name
+    entry = st.manifest().tables["fact_sales"]
+    assert len(entry.paths) == 2
+    before = sorted(loaded["fact_sales"].collect())
+    compacted = st.compact("fact_sales")
+    assert sorted(compacted.collect()) == before
+    assert len(st.manifest().tables["fact_sales"].paths) == 1
+    assert st.manifest().tables["fact_sales"].last_key == entry.last_key
