@@ -204,22 +204,40 @@ def cube_from_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return pivot_cube(named)
 
 
+def member_labels(members: list[tuple[str, str, str]]) -> list[str]:
+    """Column labels 'genre | media type | artist', made unique when two members read alike."""
+    labels, seen = [], {}
+    for m in members:
+        label = " | ".join(m)
+        seen[label] = seen.get(label, 0) + 1
+        labels.append(label if seen[label] == 1 else f"{label} ({seen[label]})")
+    return labels
+
+
 def wide_cube(cube: DataFrame, members: list[tuple[str, str, str]]) -> DataFrame:
     """Pivot the long cube for presentation: date levels down, the given column members across.
 
     Members are explicit (genre, media type, artist) triples, so the width is
     the caller's choice and never discovered from the data; empty cells are 0.
+    The pivot runs on the members' positions, matched exactly by a join with
+    the member list (bounded by the caller), so members whose labels read
+    alike stay separate columns.
     """
-    label = F.concat_ws(" | ", *[F.col(c) for c in COLUMN_LEVELS])
-    names = [" | ".join(m) for m in members]
-    return (
-        cube.withColumn("_member", label)
+    spark = cube.sparkSession
+    member_df = spark.createDataFrame([(i, *m) for i, m in enumerate(members)],
+                                      "_member int, _g string, _m string, _a string")
+    cond = [(F.col(c) == F.col(a)) for c, a in zip(COLUMN_LEVELS, ["_g", "_m", "_a"])]
+    positions = list(range(len(members)))
+    wide = (
+        cube.join(F.broadcast(member_df), cond, "inner")
         .groupBy(*ROW_LEVELS)
-        .pivot("_member", names)
+        .pivot("_member", positions)
         .agg(F.sum("total_amount"))
-        .na.fill(0, subset=names)
-        .orderBy(*ROW_LEVELS)
     )
+    labels = member_labels(members)
+    out = wide.select(*ROW_LEVELS, *[F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("decimal(20,2)").alias(label)
+                                     for i, label in zip(positions, labels)])
+    return out.orderBy(*ROW_LEVELS)
 
 
 def olap_slice(cube: DataFrame, year: int = 2023, genre: str = "Rock") -> DataFrame:
