@@ -553,4 +553,86 @@ def reference_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {name.lower(): sql.strip() for name, sql in globals().items()
             if name.isupper() and not name.startswith("_") and isinstance(sql, str)
-            and name not in ("DEDUPED", "STAR")}
+            and name not in ("DEDUPED", "STAR", "CLEANSED")}
+
+
+def _orphan_free(alias: str, checks: list[tuple[str, str, str]]) -> str:
+    """Conditions that every non-NULL reference of ``alias`` matches a parent key."""
+    return " AND ".join(
+        f"({alias}.{col} IS NULL OR {alias}.{col} IN (SELECT {pcol} FROM {parent}))" for col, parent, pcol in checks)
+
+
+DROP_ORPHANS = f"""
+WITH o_album AS (SELECT * FROM album x WHERE {_orphan_free('x', [('artist_id', 'artist', 'artist_id')])}),
+o_customer AS (SELECT * FROM store_customer x WHERE {_orphan_free('x', [('support_rep_id', 'employee', 'employee_id')])}),
+o_track AS (SELECT * FROM track x WHERE {_orphan_free('x', [('album_id', 'o_album', 'album_id'),
+    ('media_type_id', 'media_type', 'media_type_id'), ('genre_id', 'genre', 'genre_id')])}),
+o_invoice AS (SELECT * FROM invoice x WHERE {_orphan_free('x', [('customer_id', 'o_customer', 'customer_id')])}),
+o_line AS (SELECT * FROM invoice_line x WHERE {_orphan_free('x', [('invoice_id', 'o_invoice', 'invoice_id'),
+    ('track_id', 'o_track', 'track_id')])}),
+o_pt AS (SELECT * FROM playlist_track x WHERE {_orphan_free('x', [('playlist_id', 'playlist', 'playlist_id'),
+    ('track_id', 'o_track', 'track_id')])})
+SELECT 'artist' AS table_name, COUNT(*) AS rows_kept FROM artist
+UNION ALL SELECT 'genre', COUNT(*) FROM genre UNION ALL SELECT 'media_type', COUNT(*) FROM media_type
+UNION ALL SELECT 'employee', COUNT(*) FROM employee UNION ALL SELECT 'playlist', COUNT(*) FROM playlist
+UNION ALL SELECT 'album', COUNT(*) FROM o_album UNION ALL SELECT 'store_customer', COUNT(*) FROM o_customer
+UNION ALL SELECT 'track', COUNT(*) FROM o_track UNION ALL SELECT 'invoice', COUNT(*) FROM o_invoice
+UNION ALL SELECT 'invoice_line', COUNT(*) FROM o_line UNION ALL SELECT 'playlist_track', COUNT(*) FROM o_pt
+"""
+
+# The keys that survive the cleansing chain: duplicates, out-of-range rows and orphans of final parents removed.
+CLEANSED = DEDUPED + f""",
+d_playlist AS (SELECT DISTINCT ON (playlist_id) playlist_id, name FROM playlist ORDER BY playlist_id, name NULLS FIRST),
+c_album AS (SELECT * FROM d_album x WHERE {_orphan_free('x', [('artist_id', 'd_artist', 'artist_id')])}),
+c_customer AS (SELECT * FROM d_customer x
+    WHERE {_orphan_free('x', [('support_rep_id', 'd_employee', 'employee_id')])}),
+c_track AS (SELECT * FROM d_track x WHERE COALESCE(milliseconds > 0, TRUE) AND COALESCE(unit_price >= 0, TRUE)
+    AND {_orphan_free('x', [('album_id', 'c_album', 'album_id'), ('media_type_id', 'd_media_type', 'media_type_id'),
+                            ('genre_id', 'd_genre', 'genre_id')])}),
+c_invoice AS (SELECT * FROM d_invoice x WHERE COALESCE(total >= 0, TRUE)
+    AND {_orphan_free('x', [('customer_id', 'c_customer', 'customer_id')])}),
+c_line AS (SELECT * FROM d_line x WHERE COALESCE(quantity > 0, TRUE) AND COALESCE(unit_price >= 0, TRUE)
+    AND {_orphan_free('x', [('invoice_id', 'c_invoice', 'invoice_id'), ('track_id', 'c_track', 'track_id')])}),
+c_pt AS (SELECT DISTINCT * FROM playlist_track x
+    WHERE {_orphan_free('x', [('playlist_id', 'd_playlist', 'playlist_id'), ('track_id', 'c_track', 'track_id')])})
+"""
+
+SOURCE_CLEANSE = _with(CLEANSED, """
+SELECT 'artist' AS table_name, (SELECT COUNT(*) FROM artist) AS rows_in, (SELECT COUNT(*) FROM d_artist) AS rows_out
+UNION ALL SELECT 'album', (SELECT COUNT(*) FROM album), (SELECT COUNT(*) FROM c_album)
+UNION ALL SELECT 'genre', (SELECT COUNT(*) FROM genre), (SELECT COUNT(*) FROM d_genre)
+UNION ALL SELECT 'media_type', (SELECT COUNT(*) FROM media_type), (SELECT COUNT(*) FROM d_media_type)
+UNION ALL SELECT 'track', (SELECT COUNT(*) FROM track), (SELECT COUNT(*) FROM c_track)
+UNION ALL SELECT 'employee', (SELECT COUNT(*) FROM employee), (SELECT COUNT(*) FROM d_employee)
+UNION ALL SELECT 'store_customer', (SELECT COUNT(*) FROM store_customer), (SELECT COUNT(*) FROM c_customer)
+UNION ALL SELECT 'invoice', (SELECT COUNT(*) FROM invoice), (SELECT COUNT(*) FROM c_invoice)
+UNION ALL SELECT 'invoice_line', (SELECT COUNT(*) FROM invoice_line), (SELECT COUNT(*) FROM c_line)
+UNION ALL SELECT 'playlist', (SELECT COUNT(*) FROM playlist), (SELECT COUNT(*) FROM d_playlist)
+UNION ALL SELECT 'playlist_track', (SELECT COUNT(*) FROM playlist_track), (SELECT COUNT(*) FROM c_pt)
+""")
+
+# Warehouse row counts after cleansing, merging records stored twice (artist, genre, media type:
+# one row per group of equal names) and clamping invoice dates to 2026-01-01.
+NIGHTLY_WAREHOUSE_BUILD = _with(CLEANSED, """
+SELECT 'dim_artist' AS table_name, (SELECT COUNT(*) FROM (SELECT DISTINCT name FROM d_artist)) AS row_count
+UNION ALL SELECT 'dim_album', (SELECT COUNT(*) FROM c_album)
+UNION ALL SELECT 'dim_track', (SELECT COUNT(*) FROM c_track)
+UNION ALL SELECT 'dim_genre', (SELECT COUNT(*) FROM (SELECT DISTINCT name FROM d_genre))
+UNION ALL SELECT 'dim_media_type', (SELECT COUNT(*) FROM (SELECT DISTINCT name FROM d_media_type))
+UNION ALL SELECT 'dim_date', (SELECT COUNT(DISTINCT CAST(LEAST(invoice_date, TIMESTAMP '2026-01-01 00:00:00') AS DATE))
+    FROM c_invoice)
+UNION ALL SELECT 'dim_employee', (SELECT COUNT(*) FROM d_employee)
+UNION ALL SELECT 'dim_customer', (SELECT COUNT(*) FROM c_customer)
+UNION ALL SELECT 'fact_sales', (SELECT COUNT(*) FROM c_line l JOIN c_invoice i ON l.invoice_id = i.invoice_id
+    JOIN c_track t ON l.track_id = t.track_id JOIN c_customer c ON i.customer_id = c.customer_id)
+""")
+
+# Default batch sizes per table; new ids continue after each table's largest id.
+_BATCH = [("artist", "artist_id", 10), ("genre", "genre_id", 5), ("media_type", "media_type_id", 3),
+          ("album", "album_id", 20), ("track", "track_id", 50), ("employee", "employee_id", 5),
+          ("store_customer", "customer_id", 15), ("invoice", "invoice_id", 30),
+          ("invoice_line", "invoice_line_id", 100), ("playlist", "playlist_id", 5)]
+
+GENERATE_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {n} AS rows_added, COALESCE(MAX({k}), 0) + 1 AS first_id, "
+    f"COALESCE(MAX({k}), 0) + {n} AS last_id FROM {t}" for t, k, n in _BATCH)
