@@ -10,6 +10,7 @@ and a task retried after an executor loss gets the same keys.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ from ..session import checkpoint_root
 # Bits of a monotonically increasing id that hold the row's position in its partition.
 _POSITION_BITS = 33
 
+# Rows per partition of keyed output, about a hundred megabytes of typical warehouse rows.
+ROWS_PER_FILE = 1_000_000
+
 
 @dataclass
 class KeyedRows:
@@ -65,7 +69,10 @@ def assign_surrogate_keys(
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]).cast("array<bigint>"),
                           F.col("_part") + 1)
     key = (F.lit(int(high_water)) + offset + F.col("_pos") + F.lit(1)).cast("bigint")
-    return KeyedRows(numbered.select(key.alias(key_column), *df.columns), running)
+    # Keys are fixed per row now, so adjacent partitions can merge: a small dimension is not
+    # written as one file per shuffle partition.
+    files = max(1, min(len(offsets) or 1, math.ceil(running / ROWS_PER_FILE)))
+    return KeyedRows(numbered.coalesce(files).select(key.alias(key_column), *df.columns), running)
 
 
 def with_surrogate_keys(
