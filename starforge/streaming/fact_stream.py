@@ -35,7 +35,14 @@ def _keys_folder(root: str) -> str:
 
 
 def _high_water(spark: SparkSession, root: str, batch_id: int) -> int:
-    """Last sales key issued by the batches before ``batch_id``, from their small marker files."""
+    """Last sales key issued by the batches before ``batch_id``, from their small marker files.
+
+    Batch ids are consecutive and every batch leaves a marker, so the previous
+    batch's marker is read directly; the folder is listed only if it is missing.
+    """
+    previous = f"{_keys_folder(root)}/{batch_id - 1:012d}"
+    if batch_id > 0 and fs.exists(spark, previous):
+        return int(fs.read_text(spark, previous).strip())
     earlier = [n for n in fs.list_names(spark, _keys_folder(root)) if n.isdigit() and int(n) < batch_id]
     if not earlier:
         return 0
