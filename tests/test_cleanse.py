@@ -98,3 +98,15 @@ def test_track_out_of_range_takes_its_lines_along(spark):
     out = cleanse.cleanse_tables(t)
     assert rows(out["track"], "track_id") == [(2,)]
     assert rows(out["invoice_line"], "invoice_line_id") == [(11,)]
+
+
+def test_country_survives_title_case_in_the_full_chain(spark):
+    from starforge import model
+    from starforge.operators import staging
+    cust = spark.createDataFrame(
+        [(1, "ann", "lee", None, None, None, None, c, None, None, None, "a@b.c", None)
+         for c in ("US", "us", "united kingdom", " germany ")], model.STORE_CUSTOMER.schema)
+    plain = staging.stage_tables({"store_customer": cust})["store_customer"]
+    assert sorted(r.country for r in plain.collect()) == ["Germany", "United Kingdom", "Us", "Us"]
+    mapped = staging.stage_tables({"store_customer": cust}, standardize_country=True)["store_customer"]
+    assert sorted(r.country for r in mapped.collect()) == ["Germany", "UK", "USA", "USA"]
