@@ -173,11 +173,12 @@ def _column_checks(tables: dict[str, DataFrame], specs: dict[str, TableSpec], as
         checks += [("future_date", c, F.col(c) > t) for c in model.DATE_COLUMNS.get(n, [])]
         names = [f"_{i}" for i in range(len(checks))]
         row = df.agg(*[F.count_if(cond).alias(a) for (_, _, cond), a in zip(checks, names)])
-        labels = F.broadcast(df.sparkSession.createDataFrame(
-            [(a, check, col) for a, (check, col, _) in zip(names, checks)],
-            "_slot string, check_name string, column_name string"))
-        long = row.unpivot([], names, "_slot", "violations").join(labels, "_slot")
-        frames.append(long.select(F.lit(n).alias("table_name"), "check_name", "column_name",
+        check_of = F.create_map(*[F.lit(x) for a, (check, _, _) in zip(names, checks) for x in (a, check)])
+        column_of = F.create_map(*[F.lit(x) for a, (_, col, _) in zip(names, checks) for x in (a, col)])
+        long = row.unpivot([], names, "_slot", "violations")
+        frames.append(long.select(F.lit(n).alias("table_name"),
+                                  F.element_at(check_of, F.col("_slot")).alias("check_name"),
+                                  F.element_at(column_of, F.col("_slot")).alias("column_name"),
                                   F.lit(None).cast("string").alias("detail"),
                                   F.col("violations").cast("bigint").alias("violations")))
     return _union(frames)
