@@ -113,7 +113,8 @@ def dimension_rows(source: DataFrame, spec: DimensionSpec, dims: dict[str, DataF
 def date_rows(invoices: DataFrame) -> DataFrame:
     """One row per calendar date holding an invoice, with day, month, year and quarter.
 
-    The distinct dates are bounded by the calendar, not by the data volume.
+    Every given invoice row counts, repeats included. The distinct dates are
+    bounded by the calendar, not by the data volume.
     """
     dates = invoices.select(F.to_date("invoice_date").alias("date")).where(F.col("date").isNotNull()).distinct()
     return dates.select(

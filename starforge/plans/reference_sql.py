@@ -636,3 +636,48 @@ _BATCH = [("artist", "artist_id", 10), ("genre", "genre_id", 5), ("media_type",
 GENERATE_TABLES = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, {n} AS rows_added, COALESCE(MAX({k}), 0) + 1 AS first_id, "
     f"COALESCE(MAX({k}), 0) + {n} AS last_id FROM {t}" for t, k, n in _BATCH)
+
+# Runs of letters that have a case form; each run gets its first letter upper case, the rest lower.
+_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+
+
+def _title(col: str) -> str:
+    stripped = f"regexp_replace({col}, '^{_WHITE}+|{_WHITE}+$', '', 'g')"
+    runs = f"regexp_extract_all({stripped}, '([{_CASED}]+|[^{_CASED}]+)')"
+    body = (f"array_to_string(list_transform({runs}, lambda x: CASE WHEN regexp_matches(x, '^[{_CASED}]') "
+            f"THEN upper(x[1]) || lower(x[2:]) ELSE x END), '')")
+    return f"CASE WHEN {col} IS NULL OR {col} = '' THEN NULL ELSE {body} END AS {col}"
+
+
+def _email(col: str) -> str:
+    e = f"lower(regexp_replace({col}, '^{_WHITE}+|{_WHITE}+$', '', 'g'))"
+    return f"CASE WHEN regexp_matches({e}, '^[^@]+@[^@]+\\.[^@]') THEN {e} END AS {col}"
+
+
+def _staged(table: str, columns: list[str], titled: set[str], emails: set[str] = frozenset()) -> str:
+    cols = [_title(c) if c in titled else _email(c) if c in emails else c for c in columns]
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+TITLE_CASE = f"SELECT artist_id, name, {_title('name').replace(' AS name', ' AS titled')} FROM artist"
+
+STAGED_CUSTOMER = _staged(
+    "store_customer",
+    ["customer_id", "first_name", "last_name", "company", "address", "city", "state", "country", "postal_code",
+     "phone", "fax", "email", "support_rep_id"],
+    {"first_name", "last_name", "company", "address", "city", "state", "country"}, {"email"})
+
+STAGED_EMPLOYEE = _staged(
+    "employee",
+    ["employee_id", "last_name", "first_name", "title", "reports_to", "birth_date", "hire_date", "address", "city",
+     "state", "country", "postal_code", "phone", "fax", "email"],
+    {"last_name", "first_name", "title", "address", "city", "state", "country"}, {"email"})
+
+STAGED_TRACK = _staged(
+    "track", ["track_id", "name", "album_id", "media_type_id", "genre_id", "composer", "milliseconds", "bytes",
+              "unit_price"], {"name", "composer"})
+
+STAGED_INVOICE = _staged(
+    "invoice", ["invoice_id", "customer_id", "invoice_date", "billing_address", "billing_city", "billing_state",
+                "billing_country", "billing_postal_code", "total"],
+    {"billing_address", "billing_city", "billing_state", "billing_country"})

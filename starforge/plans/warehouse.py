@@ -33,9 +33,11 @@ LOAD_WAVES = [
 ]
 
 
-def _rows_for(name: str, src: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+def _rows_for(name: str, src: dict[str, DataFrame], raw: dict[str, DataFrame],
+              dims: dict[str, DataFrame]) -> DataFrame:
     if name == "dim_date":
-        return date_rows(src[DATE_DIMENSION.source])
+        # Every invoice row's date counts, repeats and re-keyed rows included, not only survivors.
+        return date_rows(raw[DATE_DIMENSION.source])
     if name == FACT:
         return fact_rows(src["invoice_line"], src["invoice"], src["track"], src["store_customer"], dims)
     spec = DIMENSIONS[name]
@@ -71,7 +73,7 @@ def load_tables(
         prior = base.tables.get(name)
         high_water = 0 if (reseed or prior is None) else prior.last_key
         keep_paths = [] if (empty_first or prior is None) else prior.paths
-        rows = _rows_for(name, src, current)
+        rows = _rows_for(name, src, sources, current)
         if keep_paths:
             existing = spark.read.schema(prior.struct).parquet(*keep_paths)
             rows = new_rows_only(rows, existing, NATURAL_KEY_OF[name])

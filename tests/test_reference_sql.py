@@ -23,3 +23,15 @@ def test_job_matches_reference_sql(spark, sf001, con, name):
     expected_rows = expected.fetchall()
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
     assert_same_rows(df.collect(), expected_rows, name)
+
+
+# Jobs whose results depend most on NULLs, repeats and re-keyed rows, checked on the odd tables too.
+ODD_QUERIES = ["dim_date", "fact_sales", "initial_load", "source_cleanse", "merge_duplicates", "staged_customer",
+               "verify_orphans", "audit_redundant_rows", "source_audit_report", "nightly_warehouse_build"]
+
+
+@pytest.mark.parametrize("name", ODD_QUERIES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    df = getattr(jobs, name)(spark, odd)
+    expected = duck(odd).execute(reference_queries()[name]).fetchall()
+    assert_same_rows(df.collect(), expected, name)
