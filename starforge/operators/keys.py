@@ -21,8 +21,10 @@ from ..session import checkpoint_root
 # Bits of a monotonically increasing id that hold the row's position in its partition.
 _POSITION_BITS = 33
 
-# Rows per partition of keyed output, about a hundred megabytes of typical warehouse rows.
+# Rows per partition of keyed output, about a hundred megabytes of typical warehouse rows, and
+# the fewest rows worth a partition of their own.
 ROWS_PER_FILE = 1_000_000
+MIN_ROWS_PER_FILE = 50_000
 
 
 @dataclass
@@ -71,7 +73,10 @@ def assign_surrogate_keys(
     key = (F.lit(int(high_water)) + offset + F.col("_pos") + F.lit(1)).cast("bigint")
     # Keys are fixed per row now, so adjacent partitions can merge: a small dimension is not
     # written as one file per shuffle partition.
-    files = max(1, min(len(offsets) or 1, math.ceil(running / ROWS_PER_FILE)))
+    # Enough partitions to keep every core busy reading it back, but no tiny files for small tables.
+    parallel = spark.sparkContext.defaultParallelism
+    files = max(math.ceil(running / ROWS_PER_FILE), min(parallel, math.ceil(running / MIN_ROWS_PER_FILE)))
+    files = max(1, min(len(offsets) or 1, files))
     return KeyedRows(numbered.coalesce(files).select(key.alias(key_column), *df.columns), running)
 
 
