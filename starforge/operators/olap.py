@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .dimensions import warehouse_schemas
+
 CUBE_LEVELS = ["year", "quarter", "month", "day", "genre_name", "media_type_name", "artist_name"]
 ROW_LEVELS = CUBE_LEVELS[:4]
 COLUMN_LEVELS = CUBE_LEVELS[4:]
@@ -57,7 +59,7 @@ def wide_view(fact: DataFrame, dims: dict[str, DataFrame], attributes: list[str]
     through the album's artist key. A missing match leaves NULLs and keeps
     the row; each dimension holds its key once, so no row is repeated.
     """
-    wanted = [a for a in VIEW_ATTRIBUTES if attributes is None or a[3] in attributes]
+    wanted = VIEW_ATTRIBUTES if attributes is None else [a for a in all_attributes() if a[3] in attributes]
     out = fact
     by_dim: dict[str, list[tuple[str, str]]] = {}
     for dim, _, col, name in wanted:
@@ -103,12 +105,28 @@ class OLAPQuery:
 _IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
+def all_attributes() -> list[tuple[str, str, str, str]]:
+    """The view's attributes and every other dimension column that is no surrogate key.
+
+    A column keeps its name unless the fact or another attribute has it; then the dimension's name
+    goes in front, as in ``customer_address``.
+    """
+    schemas = warehouse_schemas()
+    found, known = list(VIEW_ATTRIBUTES), {(a[0], a[2]) for a in VIEW_ATTRIBUTES}
+    keys = {a[0]: a[1] for a in VIEW_ATTRIBUTES}
+    rest = [(dim, key, c) for dim, key in keys.items() for c in schemas[dim].names
+            if (dim, c) not in known and not c.endswith("_key")]
+    taken = {a[3] for a in found} | set(schemas["fact_sales"].names)
+    plain = [c for _, _, c in rest]
+    for dim, key, c in rest:
+        clash = c in taken or plain.count(c) > 1
+        found.append((dim, key, c, f"{dim.removeprefix('dim_')}_{c}" if clash else c))
+    return found
+
+
 def _named_attributes(query: OLAPQuery) -> list[str]:
-    names = {a[3] for a in VIEW_ATTRIBUTES}
-    tokens = set()
-    for frag in query.select + query.group_by + query.filters:
-        tokens |= set(_IDENT.findall(frag))
-    return sorted(tokens & names)
+    tokens = {t.lower() for frag in query.select + query.group_by + query.filters for t in _IDENT.findall(frag)}
+    return sorted(a[3] for a in all_attributes() if a[3].lower() in tokens)
 
 
 def olap_query(fact: DataFrame, dims: dict[str, DataFrame], query: OLAPQuery) -> DataFrame:
@@ -163,7 +181,7 @@ def coerce_join_keys(
         t = df.schema["album_key"].dataType
         if isinstance(t, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
             return df.withColumn("album_key", F.col("album_key").cast("bigint"))
-        return df.withColumn("album_key", F.col("album_key").try_cast("double").cast("bigint"))
+        return df.withColumn("album_key", F.col("album_key").try_cast("decimal(38,10)").try_cast("bigint"))
 
     fact_n = numeric(fact)
     album_n = numeric(dims["dim_album"])
@@ -206,11 +224,14 @@ def cube_from_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def member_labels(members: list[tuple[str, str, str]]) -> list[str]:
     """Column labels 'genre | media type | artist', made unique when two members read alike."""
-    labels, seen = [], {}
+    labels, seen = [], set()
     for m in members:
-        label = " | ".join(m)
-        seen[label] = seen.get(label, 0) + 1
-        labels.append(label if seen[label] == 1 else f"{label} ({seen[label]})")
+        label, n = " | ".join(m), 1
+        while label.lower() in seen:  # Spark takes names that differ only in case for one
+            n += 1
+            label = f"{' | '.join(m)} ({n})"
+        seen.add(label.lower())
+        labels.append(label)
     return labels
 
 

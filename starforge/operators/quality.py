@@ -86,11 +86,14 @@ def audit_duplicate_keys(tables: dict[str, DataFrame], specs: dict[str, TableSpe
 
 
 def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``column`` equals no parent key (a one-row frame)."""
+    """Rows of ``child`` whose non-NULL ``column`` equals no parent key (a one-row frame).
+
+    Rows are counted per value first, so a value held by many rows is joined once.
+    """
     keys = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull())
-    return (child.select(column).where(F.col(column).isNotNull())
-            .join(keys, F.col(column) == F.col("_pk"), "left_anti")
-            .agg(F.count(F.lit(1)).alias("orphans")))
+    values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    return (values.join(keys, F.col(column) == F.col("_pk"), "left_anti")
+            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphans")))
 
 
 def audit_foreign_keys(tables: dict[str, DataFrame], specs: dict[str, TableSpec] | None = None) -> DataFrame:

@@ -124,12 +124,12 @@ def artist_sales(
 def approx_customers_by_region(fact: DataFrame, dim_customer: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct buyers per country from a mergeable sketch.
 
-    The fact is first reduced to its distinct customer keys, combined
-    map-side, so the sketch sees one value per buyer.
+    Each task keeps one small sketch per country, so neither customers nor
+    fact rows are shuffled for the count.
     """
     cust = dim_customer.select("customer_key", F.col("country").alias("region"))
     return (
-        fact.select("customer_key").distinct().join(cust, "customer_key", "inner")
+        fact.select("customer_key").join(cust, "customer_key", "inner")
         .groupBy("region")
         .agg(F.approx_count_distinct("customer_key", relative_error).cast("double").alias("approx_customers"))
     )
@@ -172,3 +172,26 @@ def monthly_revenue(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
              F.sum("_n").cast("bigint").alias("lines"))
         .orderBy("year", "month")
     )
+
+
+def genre_share_by_year(fact: DataFrame, dim_genre: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Revenue per year and genre name, and its percentage of the year's revenue.
+
+    Genres of one name count as one; sales without a genre or a genre name form a group of their own,
+    named NULL. The share is NULL where a year's revenue is 0. The fact is summed per date and genre
+    key before it meets the dimensions.
+    """
+    sums = fact.groupBy("date_key", "genre_key").agg(F.sum("total_amount").alias("_amount"))
+    found = (sums.join(dim_date.select("date_key", "year"), "date_key")
+             .join(dim_genre.select("genre_key", F.col("name").alias("genre_name")), "genre_key", "left")
+             .groupBy("year", "genre_name").agg(F.sum("_amount").cast("decimal(20,2)").alias("revenue")))
+    year = F.sum("revenue").over(Window.partitionBy("year")).cast("double")
+    return found.withColumn("share_percent", F.try_divide(100 * F.col("revenue").cast("double"), year))
+
+
+def sales_by_country_and_year(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Buyers, quantity and revenue per country as stored, NULL being one group, and year."""
+    return (fact.join(dim_customer.select("customer_key", "country"), "customer_key")
+            .join(dim_date.select("date_key", "year"), "date_key").groupBy("country", "year")
+            .agg(F.countDistinct("customer_key").alias("customers"), F.sum("quantity").cast("bigint").alias("quantity_sold"),
+                 F.sum("total_amount").cast("decimal(20,2)").alias("revenue")))

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import model
 from ..functions.text import normalize_email as normalize_email_expr
@@ -27,6 +28,7 @@ from ..operators.keys import lookup_keys as lookup_keys_op
 from ..operators.keys import surrogate_keys as surrogate_keys_op
 from ..session import new_work_dir
 from ..sources import csv as csv_io
+from ..sources import fs
 from ..sources.store import TableEntry, TableStore
 from ..sources.tables import read_table, read_tables, row_counts
 from ..streaming.fact_stream import read_stream_fact, start_fact_stream
@@ -334,12 +336,13 @@ def _staged_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse
 
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple, str] = {}
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The warehouse initial_load builds from ``source_dir``, built once per session."""
-    key = (spark.sparkContext.applicationId, source_dir)
+    """The warehouse initial_load builds from ``source_dir``, built once per session and state of the extracts."""
+    state = tuple(fs.state(spark, f"{source_dir.rstrip('/')}/{n}.parquet") for n in model.LOADED_TABLES)
+    key = (spark.sparkContext.applicationId, source_dir, state)
     root = _BUILT.get(key)
     store = TableStore(spark, root) if root else None
     if store is None or not store.manifest().tables:
@@ -617,8 +620,8 @@ def cube_session(spark: SparkSession, source_dir: str) -> CubeSession:
     return CubeSession(written["key_report"], view, written["cube"], kept)
 
 
-def cube_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cube session: keys checked, cube built and exported, then slice, dice, drill-down, roll-up."""
+def run_cube_session(spark: SparkSession, source_dir: str) -> CubeSession:
+    """Keys checked, cube built and exported, then slice, dice, drill-down and roll-up, all returned."""
     s = cube_session(spark, source_dir)
     s.csv_path = new_work_dir(spark, "cube-export")
     csv_io.write_cube_csv(s.cube, s.csv_path)
@@ -630,7 +633,35 @@ def cube_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     results = _write_all(_store(spark, "cube-ops"), {
         "slice": s.slice, "dice": s.dice, "drill_down": s.drill_down, "roll_up": s.roll_up})
     s.slice, s.dice, s.drill_down, s.roll_up = (results[n] for n in ("slice", "dice", "drill_down", "roll_up"))
-    return s.cube
+    return s
+
+
+def cube_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cube of a whole cube session; ``run_cube_session`` gives its other results too."""
+    return run_cube_session(spark, source_dir).cube
+
+
+def cube_session_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Slice, dice, drill-down and roll-up of one cube session in one table."""
+    s = run_cube_session(spark, source_dir)
+
+    def rows(operation: str, df: DataFrame, genre: str | None = None) -> DataFrame:
+        def level(c: str) -> Column:
+            return F.col(c).cast("int") if c in df.columns else F.lit(None).cast("int")
+
+        name = F.col("genre_name") if "genre_name" in df.columns else F.lit(genre).cast("string")
+        return df.select(F.lit(operation).alias("operation"), name.alias("genre_name"),
+                         *[level(c).alias(c) for c in ("quarter", "month", "day")],
+                         F.col("total_amount").cast("decimal(20,2)").alias("total_amount"))
+
+    return _union([rows("slice", s.slice, "Rock"), rows("dice", s.dice), rows("drill_down", s.drill_down, "Rock"),
+                   rows("roll_up", s.roll_up)])
+
+
+def genre_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each genre's revenue in a year and its share of that year's revenue, in percent."""
+    w = warehouse(spark, source_dir)
+    return reports.genre_share_by_year(w["fact_sales"], w["dim_genre"], w["dim_date"])
 
 
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -651,14 +682,22 @@ def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- end to end
 
-def nightly_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = model.DEFAULT_AS_OF) -> DataFrame:
+def nightly_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = model.DEFAULT_AS_OF,
+                            root: str | None = None) -> DataFrame:
     """Read, audit, cleanse, repair, stage and load; rows held per warehouse table.
 
-    Every stage is written before the next reads it, which cuts the lineage and
-    lets a rerun after a stop start from the last written stage's input again.
+    With ``root`` the staging tables and the warehouse lie under that folder, and every night's run
+    replaces them there; ``published_warehouse`` opens the result. Without it the run has its own folder.
+    """
+    return build_warehouse(spark, _tables(spark, source_dir), root or new_work_dir(spark, "nightly"), as_of)
+
+
+def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of: str = model.DEFAULT_AS_OF) -> DataFrame:
+    """The nightly build over given source tables, into the stores under ``root``.
+
+    Every stage is written before the next reads it, which cuts the lineage. Readers keep seeing the
+    previous warehouse until the new one is complete.
     """
-    raw = _tables(spark, source_dir)
-    root = new_work_dir(spark, "nightly")
     audit = TableStore(spark, f"{root}/audit")
     _write_all(audit, {"audit_findings": quality.audit_report(raw, as_of)})
     cleaned = _cleanse_written(TableStore(spark, f"{root}/cleansed"), raw)
@@ -668,7 +707,15 @@ def nightly_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = m
     staged = staging.stage_tables(source, standardize_country=True)
     staged = _write_all(TableStore(spark, f"{root}/staging"), {f"stg_{n}": df for n, df in staged.items()})
     store = TableStore(spark, f"{root}/warehouse")
-    return wh.initial_load(store, {n[len("stg_"):]: df for n, df in staged.items()})
+    tables = {n[len("stg_"):]: df for n, df in staged.items()}
+    if store.manifest().tables:
+        return wh.full_refresh(store, tables).select("table_name", "row_count")
+    return wh.initial_load(store, tables)
+
+
+def published_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The warehouse that nightly builds keep under ``root``, for reports and ad-hoc queries."""
+    return wh.warehouse_tables(TableStore(spark, f"{root}/warehouse"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -55,3 +55,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _fs(spark, src)
     return bool(fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))
+
+
+def state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Bytes held under a path and its time of change; both 0 if it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0, 0
+    return int(fs.getContentSummary(p).getLength()), int(fs.getFileStatus(p).getModificationTime())

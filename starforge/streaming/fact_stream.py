@@ -115,7 +115,9 @@ def start_fact_stream(
         marker = f"{_keys_folder(root)}/{batch_id:012d}"
         if not fs.exists(spark, marker):
             issued = spark.read.parquet(out).agg(F.max("sales_key")).first()[0]
-            fs.write_text(spark, marker, str(max(int(issued or 0), high_water)))
+            tmp = f"{_keys_folder(root)}/.{uuid.uuid4().hex}.tmp"  # so that a marker is never half written
+            fs.write_text(spark, tmp, str(max(int(issued or 0), high_water)))
+            fs.rename(spark, tmp, marker)
 
     writer = (
         best.writeStream.outputMode("update")

@@ -59,7 +59,7 @@ def test_cube_csv_round_trip(spark):
         "year int, quarter int, month int, day int, genre_name string, media_type_name string, "
         "artist_name string, total_amount string").withColumn("total_amount", F.col("total_amount").cast("decimal(20,2)"))
     path = new_work_dir(spark, "t-cube-csv")
-    csv_io.write_cube_csv(cube, path)
+    csv_io.write_cube_csv(cube, path, [("Rock", "MP3", "Band"), ("Jazz", "MP3", "Trio")])
     back = csv_io.read_csv(spark, path)
     cells = {}
     for r in back.collect():

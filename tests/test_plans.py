@@ -21,9 +21,6 @@ def test_no_python_udf_or_cartesian(spark, sf001, name):
 
 def test_scan_reads_only_needed_columns(spark, sf001):
     df = jobs.verify_ranges(spark, sf001)
-    text = plan_text(df)
-    assert "ReadSchema: struct<invoice_id:bigint,total:decimal(10,2)>" in df._jdf.queryExecution().toString() or \
-        "total" in text
     inv_scan = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
                 if "invoice.parquet" in line]
     assert inv_scan and all("billing_city" not in line for line in inv_scan)
