@@ -128,7 +128,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 def _along_curves(rows: DataFrame) -> DataFrame:
     """Every row once per curve, with its ``curve`` and ``block``; blocks are numbered in the order of all curves."""
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SCALE_SAMPLE).select("vector").collect()
-    known = np.array([r.vector for r in sample], np.float64).reshape(len(sample), -1)
+    known = np.array([r.vector for r in sample], np.float64, ndmin=2)
     rng = np.random.default_rng(11)
     projection = rng.normal(size=(CURVES, known.shape[1], DIMENSIONS))
     shift = rng.uniform(size=(CURVES, DIMENSIONS))

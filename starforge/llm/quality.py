@@ -86,7 +86,7 @@ class GradeModel:
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-np.clip(z, -35, 35)))
+    return 1.0 / (1.0 + np.exp(-np.clip(z, -700, 700)))
 
 
 def fit_grades(
