@@ -150,6 +150,11 @@ def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[str | Colu
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([None if x is None else shared.value.decode(x) for x in lists.to_pylist()], pa.string())
+            ids = lists.flatten().fill_null(-1).to_numpy().tolist()  # far cheaper than lists.to_pylist()
+            texts, at = [], 0
+            for n in lists.value_lengths().to_pylist():
+                texts.append(None if n is None else shared.value.decode(ids[at:at + n]))
+                at += n or 0
+            yield pa.array(texts, pa.string())
 
     return decode
