@@ -69,6 +69,11 @@ NATURAL_KEY_OF = {**{d.name: d.natural_key for d in DIMENSIONS.values()}, "dim_d
 FACT_COLUMNS = ["sales_key", "invoice_line_id", "date_key", "customer_key", "track_key", "album_key",
                 "genre_key", "media_type_key", "employee_key", "quantity", "unit_price", "total_amount"]
 
+# The stored fact has one more column, by which its files are split, so that a report on one year
+# reads that year's files only.
+SALE_YEAR = "sale_year"
+PARTITION_BY = {FACT: [SALE_YEAR]}
+
 
 def warehouse_schemas(source_specs: dict | None = None) -> dict[str, T.StructType]:
     """Declared schemas of the eight dimensions and the fact, derived from the source columns."""
@@ -89,10 +94,23 @@ def warehouse_schemas(source_specs: dict | None = None) -> dict[str, T.StructTyp
     out[FACT] = T.StructType(
         [T.StructField(c, T.LongType()) for c in FACT_COLUMNS[:9]]
         + [T.StructField("quantity", T.IntegerType()), T.StructField("unit_price", money),
-           T.StructField("total_amount", money)])
+           T.StructField("total_amount", money), T.StructField(SALE_YEAR, T.IntegerType())])
     return out
 
 
+def join_dates(rows: DataFrame, dates: DataFrame, how: str = "inner") -> DataFrame:
+    """Join fact rows to (some) rows of the date dimension; ``dates`` needs its ``date_key`` and ``year``.
+
+    Rows that hold their year are matched on it as well. That changes no result, but lets a filter on
+    the dates reach the files of the fact.
+    """
+    side = dates.withColumnsRenamed({"date_key": "_date_key"}).withColumn("_year", F.col("year"))
+    match = F.col("date_key") == F.col("_date_key")
+    if SALE_YEAR in rows.columns:
+        match &= F.col(SALE_YEAR) == F.col("_year")
+    return rows.join(side, match, how).drop("_date_key", "_year")
+
+
 def dimension_rows(source: DataFrame, spec: DimensionSpec, dims: dict[str, DataFrame]) -> DataFrame:
     """Natural key and attributes of a dimension, references resolved to keys.
 
@@ -148,7 +166,7 @@ def extract_sales(lines: DataFrame, invoices: DataFrame, tracks: DataFrame, cust
 def fact_rows(
     lines: DataFrame, invoices: DataFrame, tracks: DataFrame, customers: DataFrame, dims: dict[str, DataFrame]
 ) -> DataFrame:
-    """Fact rows without the sales key: seven dimension keys, quantity, price and line amount.
+    """Fact rows without the sales key: seven dimension keys, quantity, price, line amount and year of sale.
 
     Keys are resolved on the invoice and track sides before they meet the
     line stream, so the lines take part in two joins only. A NULL or dangling
@@ -160,7 +178,7 @@ def fact_rows(
     inv = lookup_keys(inv, dims["dim_employee"], "support_rep_id", "employee_id", "employee_key")
     inv = inv.withColumn("_date", F.to_date("invoice_date"))
     inv = lookup_keys(inv, dims["dim_date"], "_date", "date", "date_key")
-    inv = inv.select("invoice_id", "date_key", "customer_key", "employee_key")
+    inv = inv.select("invoice_id", "date_key", "customer_key", "employee_key", F.year("_date").alias(SALE_YEAR))
     trk = tracks.select("track_id", "album_id", "genre_id", "media_type_id")
     trk = lookup_keys(trk, dims["dim_track"], "track_id", "track_id", "track_key")
     trk = lookup_keys(trk, dims["dim_album"], "album_id", "album_id", "album_key")
@@ -174,5 +192,5 @@ def fact_rows(
         .join(trk, "track_id", "inner")
         .select("invoice_line_id", "date_key", "customer_key", "track_key", "album_key", "genre_key",
                 "media_type_key", "employee_key", "quantity", "unit_price",
-                (F.col("quantity") * F.col("unit_price")).cast("decimal(10,2)").alias("total_amount"))
+                (F.col("quantity") * F.col("unit_price")).cast("decimal(10,2)").alias("total_amount"), SALE_YEAR)
     )

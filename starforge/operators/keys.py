@@ -3,9 +3,9 @@
 Keys are dense and follow natural-key order without a global window: rows are
 range-partitioned on the natural key and numbered within each partition, and
 each partition's offset is the running total of the rows in earlier
-partitions, one number per partition. The numbered rows are checkpointed first, so that the partition
-bounds sampled by the range shuffle are fixed before the offsets are counted,
-and a task retried after an executor loss gets the same keys.
+partitions, one number per partition. The numbered rows are written as Parquet first, so that the
+partition bounds sampled by the range shuffle are fixed before the offsets are counted, and a task retried
+after an executor loss gets the same keys. The count then reads one column of them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import new_work_dir
 
 # Bits of a monotonically increasing id that hold the row's position in its partition.
 _POSITION_BITS = 33
@@ -52,7 +52,6 @@ def assign_surrogate_keys(
     holds is bounded by the partition count, not by the data.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [natural_key] if isinstance(natural_key, str) else list(natural_key)
     order = [F.col(c).asc_nulls_first() for c in cols]
@@ -62,7 +61,10 @@ def assign_surrogate_keys(
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
-    ).checkpoint(eager=True)
+    )
+    path = new_work_dir(spark, "numbered")
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
     sizes = {r["_part"]: r["_n"] for r in numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()}
     offsets, running = [], 0
     for part in range(max(sizes, default=-1) + 1):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .dimensions import warehouse_schemas
+from .dimensions import SALE_YEAR, join_dates, warehouse_schemas
 
 CUBE_LEVELS = ["year", "quarter", "month", "day", "genre_name", "media_type_name", "artist_name"]
 ROW_LEVELS = CUBE_LEVELS[:4]
@@ -71,6 +71,11 @@ def wide_view(fact: DataFrame, dims: dict[str, DataFrame], attributes: list[str]
         if dim not in by_dim:
             continue
         key = next(a[1] for a in VIEW_ATTRIBUTES if a[0] == dim)
+        if dim == "dim_date":
+            names = [n for _, n in by_dim[dim]]
+            extra = [] if "year" in names else ["year"]
+            out = join_dates(out, dims[dim].select(key, *names, *extra), "left").drop(*extra)
+            continue
         cols = [F.col(c).alias(n) for c, n in by_dim[dim]]
         if dim == "dim_album" and "dim_artist" in by_dim:
             cols.append(F.col("artist_key").alias("_artist_key"))
@@ -215,7 +220,7 @@ def cube_from_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """
     cells = (
         fact.where(F.col("album_key").isNotNull())
-        .groupBy("date_key", "genre_key", "media_type_key", "album_key")
+        .groupBy("date_key", "genre_key", "media_type_key", "album_key", *[c for c in fact.columns if c == SALE_YEAR])
         .agg(F.sum("total_amount").alias("total_amount"))
     )
     named = wide_view(cells, dims, CUBE_LEVELS)
@@ -261,11 +266,12 @@ def wide_cube(cube: DataFrame, members: list[tuple[str, str, str]]) -> DataFrame
     return out.orderBy(*ROW_LEVELS)
 
 
-def olap_slice(cube: DataFrame, year: int = 2023, genre: str = "Rock") -> DataFrame:
+def olap_slice(cube: DataFrame, year: int = 2023, genre: str = "Rock", view: DataFrame | None = None) -> DataFrame:
     """Total per day of one year for one genre; days that sold only other genres show 0.
 
     Empty when the year or the genre is absent from the cube. The presence
-    test is a semi join against at most one row.
+    test is a semi join against at most one row. A cube that is not stored
+    would be summed again for it; ``view``, the rows the cube sums, avoids that.
     """
     days = (
         cube.where(F.col("year") == F.lit(year))
@@ -273,7 +279,8 @@ def olap_slice(cube: DataFrame, year: int = 2023, genre: str = "Rock") -> DataFr
         .agg(F.sum(F.when(F.col("genre_name") == F.lit(genre), F.col("total_amount"))
                    .otherwise(F.lit(0).cast("decimal(20,2)"))).cast("decimal(20,2)").alias("total_amount"))
     )
-    present = cube.select(F.col("genre_name").alias("_g")).where(F.col("_g") == F.lit(genre)).limit(1)
+    cells = cube if view is None else view.dropna(subset=CUBE_LEVELS)
+    present = cells.select(F.col("genre_name").alias("_g")).where(F.col("_g") == F.lit(genre)).limit(1)
     return days.withColumn("_g", F.lit(genre)).join(F.broadcast(present), "_g", "left_semi").drop("_g")
 
 

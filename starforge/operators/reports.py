@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .dimensions import join_dates
 
 def _per_customer(fact: DataFrame) -> DataFrame:
     """The fact summed per customer key, combined map-side: one row per buying customer."""
@@ -53,14 +54,13 @@ def customer_share_by_region(spending: DataFrame) -> DataFrame:
 
 
 def _year_dates(dim_date: DataFrame, year: int) -> DataFrame:
-    return dim_date.where(F.col("year") == F.lit(year)).select("date_key")
+    return dim_date.where(F.col("year") == F.lit(year)).select("date_key", "year")
 
 
 def _sold_in_year(fact: DataFrame, dim_date: DataFrame, year: int, key: str) -> DataFrame:
     """Quantity and revenue per ``key`` over the fact rows dated in ``year``, combined map-side."""
     return (
-        fact.select("date_key", key, "quantity", "total_amount")
-        .join(_year_dates(dim_date, year), "date_key", "inner")
+        join_dates(fact, _year_dates(dim_date, year))
         .groupBy(key)
         .agg(F.sum("quantity").alias("_q"), F.sum("total_amount").alias("_r"))
     )
@@ -103,12 +103,12 @@ def artist_sales(
     start_date: str = "2023-01-01", end_date: str = "2023-12-31",
 ) -> DataFrame:
     """Quantity sold and revenue per artist over an inclusive date range, reached through the album."""
-    dates = dim_date.where(F.col("date").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date")))
+    first, last = F.lit(start_date).cast("date"), F.lit(end_date).cast("date")
+    dates = dim_date.where(F.col("date").between(first, last) & F.col("year").between(F.year(first), F.year(last)))
     albums = dim_album.select("album_key", "artist_key")
     artists = dim_artist.select("artist_key", F.col("name").alias("artist_name"))
     per_album = (
-        fact.select("date_key", "album_key", "quantity", "total_amount")
-        .join(dates.select("date_key"), "date_key", "inner")
+        join_dates(fact, dates.select("date_key", "year"))
         .groupBy("album_key")
         .agg(F.sum("quantity").alias("_q"), F.sum("total_amount").alias("_r"))
     )

@@ -22,7 +22,7 @@ from ..functions.text import normalize_email as normalize_email_expr
 from ..functions.text import title_case as title_case_expr
 from ..functions.text import truncate_to_width as truncate_expr
 from ..operators import cleanse, generate, olap, quality, reports, reshape, staging
-from ..operators.dimensions import DIMENSION_ORDER, DIMENSIONS
+from ..operators.dimensions import DIMENSION_ORDER, DIMENSIONS, FACT_COLUMNS
 from ..operators.dimensions import extract_sales as extract_sales_rows
 from ..operators.keys import lookup_keys as lookup_keys_op
 from ..operators.keys import surrogate_keys as surrogate_keys_op
@@ -85,10 +85,10 @@ def full_refresh(spark: SparkSession, source_dir: str, reseed: bool = False) ->
 
 def export_fact_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the whole sales fact as CSV with a header line, then read it back typed."""
-    w = warehouse(spark, source_dir)
+    fact = fact_sales(spark, source_dir)
     path = new_work_dir(spark, "fact-csv")
-    csv_io.write_csv(w["fact_sales"], path, order_by=["sales_key"])
-    return csv_io.read_csv(spark, path, w["fact_sales"].schema)
+    csv_io.write_csv(fact, path, order_by=["sales_key"])
+    return csv_io.read_csv(spark, path, fact.schema)
 
 
 def export_cube_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,7 +409,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact of the warehouse built from the extracts."""
-    return warehouse(spark, source_dir)["fact_sales"]
+    return warehouse(spark, source_dir)["fact_sales"].select(*FACT_COLUMNS)
 
 
 def extract_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -575,7 +575,9 @@ def pivot_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def olap_slice(spark: SparkSession, source_dir: str, year: int = 2023, genre: str = "Rock") -> DataFrame:
     """Total per day of one year for one genre, 0 on days that sold only other genres."""
-    return olap.olap_slice(pivot_cube(spark, source_dir), year, genre)
+    k = _kept(warehouse(spark, source_dir))
+    view = olap.wide_view(k["fact_sales"], k, olap.CUBE_LEVELS)
+    return olap.olap_slice(olap.cube_from_fact(k["fact_sales"], k), year, genre, view)
 
 
 def olap_dice(spark: SparkSession, source_dir: str, genres: tuple[str, ...] = ("Rock", "Jazz"),

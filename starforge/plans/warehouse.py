@@ -11,14 +11,15 @@ repeats rows.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.cleanse import dedupe_tables
 from ..operators.dimensions import (
-    DATE_DIMENSION, DIMENSION_ORDER, DIMENSIONS, FACT, FACT_COLUMNS, KEY_OF, NATURAL_KEY_OF, REPORT_ORDER,
-    date_rows, dimension_rows, fact_rows, warehouse_schemas,
+    DATE_DIMENSION, DIMENSION_ORDER, DIMENSIONS, FACT, FACT_COLUMNS, KEY_OF, NATURAL_KEY_OF, PARTITION_BY, REPORT_ORDER,
+    SALE_YEAR, date_rows, dimension_rows, fact_rows, warehouse_schemas,
 )
 from ..operators.keys import assign_surrogate_keys, new_rows_only
 from ..sources.store import Manifest, TableEntry, TableStore
@@ -33,15 +34,25 @@ LOAD_WAVES = [
 ]
 
 
-def _rows_for(name: str, src: dict[str, DataFrame], raw: dict[str, DataFrame],
-              dims: dict[str, DataFrame]) -> DataFrame:
+def _rows_for(name: str, src: dict[str, DataFrame], raw: dict[str, DataFrame], dims: dict[str, DataFrame],
+              existing: DataFrame | None) -> DataFrame:
+    """The rows of a table that ``existing`` lacks.
+
+    Keys already loaded leave the source first, so a small increment is not deduplicated and joined
+    along with all that was loaded before. All rows of a key go or stay together.
+    """
+    natural_key = NATURAL_KEY_OF[name]
     if name == "dim_date":
         # Every invoice row's date counts, repeats and re-keyed rows included, not only survivors.
-        return date_rows(raw[DATE_DIMENSION.source])
+        rows = date_rows(raw[DATE_DIMENSION.source])
+        return rows if existing is None else new_rows_only(rows, existing, natural_key)
+    source = "invoice_line" if name == FACT else DIMENSIONS[name].source
+    rows = src[source]
+    if existing is not None:
+        rows = dedupe_tables({source: new_rows_only(raw[source], existing, natural_key)})[source]
     if name == FACT:
-        return fact_rows(src["invoice_line"], src["invoice"], src["track"], src["store_customer"], dims)
-    spec = DIMENSIONS[name]
-    return dimension_rows(src[spec.source], spec, dims)
+        return fact_rows(rows, src["invoice"], src["track"], src["store_customer"], dims)
+    return dimension_rows(rows, DIMENSIONS[name], dims)
 
 
 def load_tables(
@@ -73,16 +84,14 @@ def load_tables(
         prior = base.tables.get(name)
         high_water = 0 if (reseed or prior is None) else prior.last_key
         keep_paths = [] if (empty_first or prior is None) else prior.paths
-        rows = _rows_for(name, src, sources, current)
-        if keep_paths:
-            existing = spark.read.schema(prior.struct).parquet(*keep_paths)
-            rows = new_rows_only(rows, existing, NATURAL_KEY_OF[name])
+        existing = store.read(name, prior) if keep_paths else None
+        rows = _rows_for(name, src, sources, current, existing)
         keyed = assign_surrogate_keys(rows, NATURAL_KEY_OF[name], KEY_OF[name], high_water)
-        frame = keyed.frame.select(*FACT_COLUMNS) if name == FACT else keyed.frame
-        path = store.write_folder(name, frame)
-        paths = keep_paths + [path]
-        table = spark.read.schema(frame.schema).parquet(*paths)
-        return name, table, TableEntry(paths, frame.schema.json(), high_water + keyed.count), keyed.count
+        frame = keyed.frame.select(*FACT_COLUMNS, SALE_YEAR) if name == FACT else keyed.frame
+        split = PARTITION_BY.get(name, [])
+        path = store.write_folder(name, frame, split)
+        entry = TableEntry(keep_paths + [path], frame.schema.json(), high_water + keyed.count, split)
+        return name, store.read(name, entry), entry, keyed.count
 
     # Tables in one wave look up only tables of earlier waves, so their Spark
     # jobs are independent and are submitted side by side.
@@ -102,7 +111,7 @@ def load_tables(
 
 def create_warehouse(store: TableStore) -> list[str]:
     """Create the empty warehouse tables with their declared schemas; existing tables are kept."""
-    return store.create_tables(warehouse_schemas())
+    return store.create_tables(warehouse_schemas(), PARTITION_BY)
 
 
 def warehouse_tables(store: TableStore, manifest: Manifest | None = None) -> dict[str, DataFrame]:
@@ -128,8 +137,8 @@ def reset_warehouse(store: TableStore, reseed: bool = False) -> DataFrame:
     """Empty the fact, then the eight dimensions, keeping schemas and key high-water marks."""
     base = store.manifest()
     fact = base.tables[FACT]
-    base = store.publish({FACT: TableEntry([], fact.schema, 0 if reseed else fact.last_key)}, base)
-    dims = {n: TableEntry([], e.schema, 0 if reseed else e.last_key) for n, e in base.tables.items() if n != FACT}
+    base = store.publish({FACT: replace(fact, paths=[], last_key=0 if reseed else fact.last_key)}, base)
+    dims = {n: replace(e, paths=[], last_key=0 if reseed else e.last_key) for n, e in base.tables.items() if n != FACT}
     base = store.publish(dims, base)
     return key_report(store, base, with_last_key=True)
 
