@@ -150,10 +150,10 @@ def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[str | Colu
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            ids = lists.flatten().fill_null(-1).to_numpy().tolist()  # far cheaper than lists.to_pylist()
+            ids = lists.flatten().fill_null(-1).to_numpy()
             texts, at = [], 0
             for n in lists.value_lengths().to_pylist():
-                texts.append(None if n is None else shared.value.decode(ids[at:at + n]))
+                texts.append(None if n is None else shared.value.decode(ids[at:at + n].tolist()))  # one text's numbers at a time
                 at += n or 0
             yield pa.array(texts, pa.string())
 
