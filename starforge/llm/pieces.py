@@ -74,7 +74,7 @@ class Vocabulary:
 
     @cached_property
     def _words(self) -> Memo:
-        return Memo(lambda rest: np.array(self.segment(MARK + rest), np.int32).tobytes())
+        return Memo(lambda rest: np.array(self.segment(MARK + rest), np.int32).tobytes(), 100_000)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers. A space mark in the text itself is encoded by its bytes."""
