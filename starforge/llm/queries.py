@@ -60,7 +60,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten documents most like every twentieth one, by BM25 over its telling terms."""
+    """The ten documents most like every twentieth one, by BM25 over its whole text."""
     docs = table(spark, folder, "documents")
     return search.similar_documents(docs, docs.where("doc_id % 20 = 0"))
 

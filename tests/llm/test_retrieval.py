@@ -44,6 +44,20 @@ def test_similar_documents_leave_out_the_document_itself(spark):
     assert search.similar_documents(docs.where("false"), docs.where("false")).count() == 0
 
 
+def test_similar_documents_compare_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD", 40)
+    rng = random.Random(9)
+    texts = [" ".join(f"t{int(rng.expovariate(0.01))}" for _ in range(rng.choice((20, 150)))) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = search.similar_documents(docs, docs.where("doc_id % 10 = 0"), 5).collect()
+    counts = [Counter(t.split()) for t in texts]
+    average, df = sum(c.total() for c in counts) / len(texts), Counter(t for c in counts for t in c)
+    for q in range(0, 120, 10):
+        every = [(-round(sum(math.log1p((len(texts) - df[t] + 0.5) / (df[t] + 0.5)) * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * c.total() / average))
+                             for t in counts[q] if c[t]), 9), i) for i, c in enumerate(counts) if i != q]
+        assert [(-round(s, 9), i) for _, i, s in sorted((r.rank, r.doc_id, r.score) for r in found if r.query_id == q)] == sorted(every)[:5]
+
+
 def test_hilbert_curve_visits_every_cell_in_single_steps():
     grid = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     key = neighbours.hilbert_key(grid, 3)
