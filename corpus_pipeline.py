@@ -32,7 +32,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, as often as the mix of sources takes them."""
-    return mixing.curriculum(docs, mixing.mix(docs, queries.source_weight()))
+    return mixing.in_training_order(docs, queries.source_weight())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starforge.llm import graph, mixing, neardup, sharding
 
 
@@ -50,6 +51,15 @@ def test_mix_meets_targets_and_orders_the_corpus(spark):
     assert mixing.mix(docs.where("false"), weight).count() == 0
 
 
+def test_training_order_takes_documents_with_missing_or_repeated_ids(spark):
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, f"w{i} " * (5 + i // 2 % 4), "ab"[i % 2]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    ordered = corpus_pipeline.order_for_training(spark, docs, "")
+    assert ordered.columns == docs.columns
+    # source a weighs three times as much as b and meets its limit of two copies; b is wanted once
+    assert Counter(map(tuple, ordered.collect())) == {r: 2 if r[2] == "a" else 1 for r in rows}
+
+
 def test_positions_invert_the_integrated_schedule(spark):
     knots = (2.0, 0.0, 1.0, 3.0)
     done = [i / 50 for i in range(51)]
