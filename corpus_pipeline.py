@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode a corpus.
 
 Every stage reads what the one before it wrote and returns documents with unchanged columns; the last
-returns token ids in training order.
+returns token ids with each document's place in training.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.llm import language, mixing, neardup, pieces, quality, queries
 from starforge.llm.frames import saved
@@ -36,9 +37,17 @@ def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id`` and the piece ``ids`` of every document, in the order given."""
+    """``place, doc_id`` and the piece ``ids`` of every document; sorting by ``place`` gives the order in which ``docs`` was written.
+
+    Spark reads files in an order of its own, so the place is taken from the names of the written files,
+    which count the writing tasks and each task's files, and from the row's number in its file.
+    """
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return docs.select("doc_id", pieces.encoder(spark, vocabulary)("text").alias("ids"))
+    name = F.col("_metadata.file_name")
+    place = F.struct(F.regexp_extract(name, r"^part-(\d+)", 1).cast("int").alias("task"),
+                     F.regexp_extract(name, r"-c(\d+)\.", 1).cast("int").alias("file"),
+                     F.col("_metadata.row_index").alias("row"))
+    return docs.select(place.alias("place"), "doc_id", pieces.encoder(spark, vocabulary)("text").alias("ids"))
 
 
 STAGES = [

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starforge.llm import graph, mixing, neardup, sharding
+from starforge.llm.frames import saved
 
 
 def targets_by_rounds(sizes: dict, weights: dict, total: float, repeats: int) -> dict:
@@ -60,6 +61,15 @@ def test_training_order_takes_documents_with_missing_or_repeated_ids(spark):
     assert Counter(map(tuple, ordered.collect())) == {r: 2 if r[2] == "a" else 1 for r in rows}
 
 
+def test_tokens_keep_the_training_order_over_several_files(spark):
+    # later files are larger, and larger files are read first
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.expr("repeat(uuid(), int(id / 20))").alias("text"))
+    written = saved(docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id"), "ordered")
+    assert len(written.inputFiles()) == 6 and [r.doc_id for r in written.collect()] != list(range(600))
+    found = corpus_pipeline.encode(spark, written, "")
+    assert [r.doc_id for r in saved(found, "tokens").orderBy("place").collect()] == list(range(600))
+
+
 def test_positions_invert_the_integrated_schedule(spark):
     knots = (2.0, 0.0, 1.0, 3.0)
     done = [i / 50 for i in range(51)]
