@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import language, mixing, neardup, neighbours, pieces, quality, search, sharding
+from starforge.llm import codes, copies, language, mixing, neardup, neighbours, pieces, quality, search, sharding
 
 #: Weights that sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -81,3 +81,16 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def place_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
     return sharding.place(table(spark, folder, "documents"), SHARDS)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of identical texts and whether it is the one that stays."""
+    return copies.exact_duplicates(table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding and its error, the error of all embeddings with its label, and the codebooks' hash."""
+    found, books = codes.compress(table(spark, folder, "embeddings"), carry=("label",))
+    by_label = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
