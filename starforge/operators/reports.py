@@ -195,3 +195,18 @@ def sales_by_country_and_year(fact: DataFrame, dim_customer: DataFrame, dim_date
             .join(dim_date.select("date_key", "year"), "date_key").groupBy("country", "year")
             .agg(F.countDistinct("customer_key").alias("customers"), F.sum("quantity").cast("bigint").alias("quantity_sold"),
                  F.sum("total_amount").cast("decimal(20,2)").alias("revenue")))
+
+
+def sales_by_version(versions: dict[int, dict[str, DataFrame]]) -> DataFrame:
+    """Lines and revenue per year of sale, as each of several versions of the warehouse has them."""
+    found = None
+    for version, w in versions.items():
+        sums = _per_day(w["fact_sales"]).join(w["dim_date"].select("date_key", "year"), "date_key").groupBy("year").agg(
+            F.sum("_lines").alias("line_count"), F.sum("_amount").cast("decimal(20,2)").alias("revenue"))
+        rows = sums.select(F.lit(version).alias("version"), "year", "line_count", "revenue")
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def _per_day(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("date_key").agg(F.count("*").alias("_lines"), F.sum("total_amount").alias("_amount"))

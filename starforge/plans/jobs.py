@@ -26,7 +26,7 @@ from ..operators.dimensions import DIMENSION_ORDER, DIMENSIONS, FACT_COLUMNS
 from ..operators.dimensions import extract_sales as extract_sales_rows
 from ..operators.keys import lookup_keys as lookup_keys_op
 from ..operators.keys import surrogate_keys as surrogate_keys_op
-from ..session import new_work_dir
+from ..session import checkpoint_root, new_work_dir
 from ..sources import csv as csv_io
 from ..sources import fs
 from ..sources.store import TableEntry, TableStore
@@ -296,42 +296,47 @@ def truncate_to_width(spark: SparkSession, source_dir: str) -> DataFrame:
                     truncate_expr("composer", spec.column("composer").width).alias("composer"))
 
 
-def _staged(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    staged = staging.stage_tables(_tables(spark, source_dir, model.LOADED_TABLES))
-    return _write_all(_store(spark, "staging"), {f"stg_{n}": df for n, df in staged.items()})
+def staging_area(spark: SparkSession, root: str | None = None) -> TableStore:
+    """The staging tables under ``root``, or else those in the shared checkpoint folder."""
+    return TableStore(spark, root or f"{checkpoint_root(spark).rstrip('/')}/starforge/staging")
 
 
-def stage_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the nine staging tables; rows per staging table under its source name."""
-    staged = _staged(spark, source_dir)
-    return row_counts({n[len("stg_"):]: df for n, df in staged.items()})
+def stage_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the nine staging tables; rows per staging table under its source name.
 
+    The tables of the run before stay readable for those still reading them, and go with the next run.
+    """
+    store = staging_area(spark, root)
+    staged = staging.stage_tables(_tables(spark, source_dir, model.LOADED_TABLES))
+    written = _write_all(store, {f"stg_{n}": df for n, df in staged.items()})
+    store.keep_versions(2)
+    return row_counts({n[len("stg_"):]: df for n, df in written.items()})
 
-def staged_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer staging table, written as stg_store_customer."""
-    return _staged_one(spark, source_dir, "store_customer")
 
+def staged_customer(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The customer staging table, replaced as stg_store_customer."""
+    return _staged_one(spark, source_dir, "store_customer", root)
 
-def staged_employee(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The employee staging table, written as stg_employee."""
-    return _staged_one(spark, source_dir, "employee")
 
+def staged_employee(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The employee staging table, replaced as stg_employee."""
+    return _staged_one(spark, source_dir, "employee", root)
 
-def staged_track(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The track staging table, written as stg_track."""
-    return _staged_one(spark, source_dir, "track")
 
+def staged_track(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The track staging table, replaced as stg_track."""
+    return _staged_one(spark, source_dir, "track", root)
 
-def staged_invoice(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The invoice staging table, written as stg_invoice."""
-    return _staged_one(spark, source_dir, "invoice")
 
+def staged_invoice(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The invoice staging table, replaced as stg_invoice."""
+    return _staged_one(spark, source_dir, "invoice", root)
 
-def _staged_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+
+def _staged_one(spark: SparkSession, source_dir: str, name: str, root: str | None) -> DataFrame:
     t = read_table(spark, source_dir, name)
     df = staging.stage_table(t, model.STAGE_TITLE[name], model.STAGE_EMAIL.get(name, []))
-    store = _store(spark, f"stg-{name}")
-    return store.replace(f"stg_{name}", df)
+    return staging_area(spark, root).replace(f"stg_{name}", df)
 
 
 # ---------------------------------------------------------------- warehouse
@@ -685,20 +690,23 @@ def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- end to end
 
 def nightly_warehouse_build(spark: SparkSession, source_dir: str, as_of: str = model.DEFAULT_AS_OF,
-                            root: str | None = None) -> DataFrame:
+                            root: str | None = None, keep: int = 2) -> DataFrame:
     """Read, audit, cleanse, repair, stage and load; rows held per warehouse table.
 
     With ``root`` the staging tables and the warehouse lie under that folder, and every night's run
     replaces them there; ``published_warehouse`` opens the result. Without it the run has its own folder.
+    The warehouses of the last ``keep`` nights stay readable.
     """
-    return build_warehouse(spark, _tables(spark, source_dir), root or new_work_dir(spark, "nightly"), as_of)
+    return build_warehouse(spark, _tables(spark, source_dir), root or new_work_dir(spark, "nightly"), as_of, keep)
 
 
-def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of: str = model.DEFAULT_AS_OF) -> DataFrame:
+def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of: str = model.DEFAULT_AS_OF,
+                    keep: int = 2) -> DataFrame:
     """The nightly build over given source tables, into the stores under ``root``.
 
     Every stage is written before the next reads it, which cuts the lineage. Readers keep seeing the
-    previous warehouse until the new one is complete.
+    previous warehouse until the new one is complete. Every build numbers its rows from 1, so the same
+    tables give the same warehouse, keys included.
     """
     audit = TableStore(spark, f"{root}/audit")
     _write_all(audit, {"audit_findings": quality.audit_report(raw, as_of)})
@@ -711,13 +719,27 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str, a
     store = TableStore(spark, f"{root}/warehouse")
     tables = {n[len("stg_"):]: df for n, df in staged.items()}
     if store.manifest().tables:
-        return wh.full_refresh(store, tables).select("table_name", "row_count")
-    return wh.initial_load(store, tables)
+        report = wh.full_refresh(store, tables, reseed=True).select("table_name", "row_count")
+    else:
+        report = wh.initial_load(store, tables)
+    store.keep_versions(keep)
+    for stage in ("audit", "cleansed", "repaired", "staging"):
+        TableStore(spark, f"{root}/{stage}").keep_versions(1)
+    return report
+
+
+def published_warehouse(spark: SparkSession, root: str, version: int | None = None) -> dict[str, DataFrame]:
+    """The warehouse that nightly builds keep under ``root``, for reports and ad-hoc queries.
+
+    ``version`` opens that of an earlier night; ``published_versions`` lists those that remain.
+    """
+    store = TableStore(spark, f"{root}/warehouse")
+    return wh.warehouse_tables(store, store.manifest(version))
 
 
-def published_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The warehouse that nightly builds keep under ``root``, for reports and ad-hoc queries."""
-    return wh.warehouse_tables(TableStore(spark, f"{root}/warehouse"))
+def published_versions(spark: SparkSession, root: str) -> list[int]:
+    """The versions of the warehouse under ``root`` that can be read, oldest first; every night makes one."""
+    return TableStore(spark, f"{root}/warehouse").versions()
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

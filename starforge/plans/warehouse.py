@@ -34,9 +34,9 @@ LOAD_WAVES = [
 ]
 
 
-def _rows_for(name: str, src: dict[str, DataFrame], raw: dict[str, DataFrame], dims: dict[str, DataFrame],
-              existing: DataFrame | None) -> DataFrame:
-    """The rows of a table that ``existing`` lacks.
+def table_rows(name: str, src: dict[str, DataFrame], raw: dict[str, DataFrame], dims: dict[str, DataFrame],
+               existing: DataFrame | None = None) -> DataFrame:
+    """The rows of a table that ``existing`` lacks, without surrogate keys.
 
     Keys already loaded leave the source first, so a small increment is not deduplicated and joined
     along with all that was loaded before. All rows of a key go or stay together.
@@ -55,6 +55,14 @@ def _rows_for(name: str, src: dict[str, DataFrame], raw: dict[str, DataFrame], d
     return dimension_rows(rows, DIMENSIONS[name], dims)
 
 
+def evenly_split(rows: DataFrame, split: list[str]) -> DataFrame:
+    """Rows dealt out so that a file of a split table holds one part of it, and large parts take several files.
+
+    Spark sizes the files from the measured sizes of the parts.
+    """
+    return rows.hint("rebalance", *split) if split else rows
+
+
 def load_tables(
     store: TableStore,
     sources: dict[str, DataFrame],
@@ -85,11 +93,11 @@ def load_tables(
         high_water = 0 if (reseed or prior is None) else prior.last_key
         keep_paths = [] if (empty_first or prior is None) else prior.paths
         existing = store.read(name, prior) if keep_paths else None
-        rows = _rows_for(name, src, sources, current, existing)
+        rows = table_rows(name, src, sources, current, existing)
         keyed = assign_surrogate_keys(rows, NATURAL_KEY_OF[name], KEY_OF[name], high_water)
         frame = keyed.frame.select(*FACT_COLUMNS, SALE_YEAR) if name == FACT else keyed.frame
         split = PARTITION_BY.get(name, [])
-        path = store.write_folder(name, frame, split)
+        path = store.write_folder(name, evenly_split(frame, split), split)
         entry = TableEntry(keep_paths + [path], frame.schema.json(), high_water + keyed.count, split)
         return name, store.read(name, entry), entry, keyed.count
 

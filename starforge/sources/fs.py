@@ -63,3 +63,9 @@ def state(spark: SparkSession, path: str) -> tuple[int, int]:
     if not fs.exists(p):
         return 0, 0
     return int(fs.getContentSummary(p).getLength()), int(fs.getFileStatus(p).getModificationTime())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder and all it holds."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
