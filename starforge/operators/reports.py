@@ -210,3 +210,23 @@ def sales_by_version(versions: dict[int, dict[str, DataFrame]]) -> DataFrame:
 
 def _per_day(fact: DataFrame) -> DataFrame:
     return fact.groupBy("date_key").agg(F.count("*").alias("_lines"), F.sum("total_amount").alias("_amount"))
+
+
+def customer_retention(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """How many customers of each starting month buy in later months, and for how much.
+
+    The fact is summed once, per customer and month. A customer's months, at most as many as the calendar
+    has, then lie side by side, so the starting month needs no second pass.
+    """
+    months = dim_date.select("date_key", "year", (F.col("year") * 12 + F.col("month") - 1).alias("_month"))
+    monthly = join_dates(fact, months).groupBy("customer_key", "_month").agg(F.sum("total_amount").alias("_spent"))
+    active = (monthly.groupBy("customer_key").agg(F.min("_month").alias("_start"), F.collect_list(F.struct("_month", "_spent")).alias("_months"))
+              .select("_start", F.inline("_months"))
+              .groupBy("_start", (F.col("_month") - F.col("_start")).cast("int").alias("months_since"))
+              .agg(F.count("*").alias("active_customers"), F.sum("_spent").cast("decimal(20,2)").alias("revenue")))
+    # one row per pair of months from here on
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("_start"))
+    return active.withColumn("cohort_size", size).select(
+        F.make_date(F.floor(F.col("_start") / 12).cast("int"), (F.col("_start") % 12 + 1).cast("int"), F.lit(1)).alias("cohort_month"),
+        "months_since", "cohort_size", "active_customers",
+        (F.lit(100.0) * F.col("active_customers") / F.col("cohort_size")).alias("retention_percent"), "revenue")
