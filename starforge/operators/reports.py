@@ -121,20 +121,6 @@ def artist_sales(
     )
 
 
-def approx_customers_by_region(fact: DataFrame, dim_customer: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per country from a mergeable sketch.
-
-    Each task keeps one small sketch per country, so neither customers nor
-    fact rows are shuffled for the count.
-    """
-    cust = dim_customer.select("customer_key", F.col("country").alias("region"))
-    return (
-        fact.select("customer_key").join(cust, "customer_key", "inner")
-        .groupBy("region")
-        .agg(F.approx_count_distinct("customer_key", relative_error).cast("double").alias("approx_customers"))
-    )
-
-
 def employee_sales(fact: DataFrame, dim_employee: DataFrame) -> DataFrame:
     """Revenue, lines and distinct buyers per support employee, highest revenue first.
 

@@ -31,7 +31,8 @@ from ..sources import csv as csv_io
 from ..sources import fs
 from ..sources.store import TableEntry, TableStore
 from ..sources.tables import read_table, read_tables, row_counts
-from ..streaming.fact_stream import read_stream_fact, start_fact_stream
+from ..streaming.fact_stream import start_fact_stream
+from . import buyers
 from . import warehouse as wh
 
 ALL = list(model.SOURCE_TABLES)
@@ -345,7 +346,12 @@ _BUILT: dict[tuple, str] = {}
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The warehouse initial_load builds from ``source_dir``, built once per session and state of the extracts."""
+    """The tables of the warehouse initial_load builds from ``source_dir``."""
+    return wh.warehouse_tables(_built(spark, source_dir))
+
+
+def _built(spark: SparkSession, source_dir: str) -> TableStore:
+    """The warehouse of ``source_dir``, built once per session and state of the extracts."""
     state = tuple(fs.state(spark, f"{source_dir.rstrip('/')}/{n}.parquet") for n in model.LOADED_TABLES)
     key = (spark.sparkContext.applicationId, source_dir, state)
     root = _BUILT.get(key)
@@ -354,7 +360,7 @@ def warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
         store = _store(spark, "warehouse")
         wh.initial_load(store, _tables(spark, source_dir, model.LOADED_TABLES))
         _BUILT[key] = store.root
-    return wh.warehouse_tables(store)
+    return store
 
 
 def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,9 +478,14 @@ def customer_share_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_customers_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct buyers per country from a sketch."""
-    w = warehouse(spark, source_dir)
-    return reports.approx_customers_by_region(w["fact_sales"], w["dim_customer"])
+    """Estimated distinct buyers per country from the stored daily summaries."""
+    return buyers.customers_by_region(buyers.refresh_buyers(_built(spark, source_dir)))
+
+
+def active_customers(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Estimated buyers per country in the days up to each date, from the stored daily summaries."""
+    store = _built(spark, source_dir)
+    return buyers.active_customers(buyers.refresh_buyers(store), store.table("dim_date"), days)
 
 
 def track_sales(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
@@ -672,19 +683,16 @@ def genre_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the invoice lines into the fact against dimensions loaded in batch."""
+    """Stream the invoice lines into the fact of a warehouse whose dimensions were loaded in batch."""
     sources = _tables(spark, source_dir, model.LOADED_TABLES)
-    store = _store(spark, "stream-dims")
-    manifest, _ = wh.load_tables(store, sources, tables=DIMENSION_ORDER)
-    dims = {n: store.table(n, manifest) for n in DIMENSION_ORDER}
-    sides = _write_all(store, cleanse.dedupe_tables({n: sources[n] for n in ("invoice", "track", "store_customer")}))
-    root = new_work_dir(spark, "stream")
+    store = _store(spark, "stream")
+    wh.load_tables(store, sources, tables=DIMENSION_ORDER)
+    wh.create_warehouse(store)
+    sides = _write_all(_store(spark, "stream-sides"),
+                       cleanse.dedupe_tables({n: sources[n] for n in ("invoice", "track", "store_customer")}))
     # A file stream reads a folder or a glob; the brace pattern names exactly the one extract.
-    lines = f"{source_dir.rstrip('/')}/{{invoice_line.parquet}}"
-    query = start_fact_stream(spark, lines, root,
-                              sides["invoice"], sides["track"], sides["store_customer"], dims)
-    query.awaitTermination()
-    return read_stream_fact(spark, root)
+    start_fact_stream(store, f"{source_dir.rstrip('/')}/{{invoice_line.parquet}}", sides).awaitTermination()
+    return store.table("fact_sales").select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- end to end

@@ -1,128 +1,84 @@
-"""Load invoice lines into the sales fact continuously, surviving restarts.
+"""Load invoice lines into the published sales fact continuously, surviving restarts.
 
-Lines are read as a stream in any order and batching. A streaming aggregation
-keeps, per invoice line id, the row that the batch load would keep (the
-smallest by the other columns), in the checkpointed state store. Each
-micro-batch resolves the lines whose kept row changed against the static
-dimensions and writes them to a new folder under its batch id; a replayed
-batch writes the same rows again beside the first attempt, and readers take
-one version per line, so a restart neither loses nor repeats lines. The fact is the
-newest version of each line across batch folders; a line whose new version no
-longer resolves is written as a tombstone.
+Lines are read as a stream in any order and batching. A streaming aggregation keeps, per invoice line id,
+the row that the batch load would keep (the smallest by the other columns), in the checkpointed state
+store. Each micro-batch resolves the lines whose kept row is new against the dimensions and publishes them
+as further files of the fact, so reports see them at once. The manifest names the batch together with its
+files: a batch that is run again after a stop finds itself there and adds nothing, and one that stopped
+before publishing left nothing behind that readers see.
+
+A line that comes again in another version, and should be kept instead of the first, is rare. Only then
+are the years that hold the earlier version written anew without it.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..model import INVOICE_LINE
-from ..operators.dimensions import FACT_COLUMNS, fact_rows
-from ..operators.keys import with_surrogate_keys
-from ..sources import fs
+from ..operators.dimensions import FACT, FACT_COLUMNS, PARTITION_BY, SALE_YEAR, fact_rows
+from ..operators.keys import assign_surrogate_keys
+from ..plans.warehouse import evenly_split, warehouse_tables
+from ..session import new_work_dir
+from ..sources.store import TableEntry, TableStore
 
 _LINE_VALUES = [c for c in INVOICE_LINE.column_names if c != "invoice_line_id"]
 
 
-def _fact_folder(root: str) -> str:
-    return f"{root.rstrip('/')}/fact"
-
+def kept_lines(lines: DataFrame) -> DataFrame:
+    """Per invoice line id the row to keep, when it arrived, and when the first and the last row of that id did."""
+    arrived = lines.where(F.col("invoice_line_id").isNotNull()).withColumn("_arrived", F.current_timestamp())
+    return (arrived.groupBy("invoice_line_id")
+            .agg(F.min(F.struct(*_LINE_VALUES, "_arrived")).alias("_best"), F.min("_arrived").alias("_first"), F.max("_arrived").alias("_last"))
+            .select("invoice_line_id", "_best.*", "_first", "_last"))
 
-def _keys_folder(root: str) -> str:
-    return f"{root.rstrip('/')}/_keys"
 
+def add_batch(store: TableStore, stream: str, batch_id: int, updated: DataFrame, sides: dict[str, DataFrame]) -> None:
+    """Publish the lines of one micro-batch in the fact, once, however often it is run.
 
-def _high_water(spark: SparkSession, root: str, batch_id: int) -> int:
-    """Last sales key issued by the batches before ``batch_id``, from their small marker files.
-
-    Batch ids are consecutive and every batch leaves a marker, so the previous
-    batch's marker is read directly; the folder is listed only if it is missing.
+    ``updated`` holds the rows of :func:`kept_lines` that the batch touched.
     """
-    previous = f"{_keys_folder(root)}/{batch_id - 1:012d}"
-    if batch_id > 0 and fs.exists(spark, previous):
-        return int(fs.read_text(spark, previous).strip())
-    earlier = [n for n in fs.list_names(spark, _keys_folder(root)) if n.isdigit() and int(n) < batch_id]
-    if not earlier:
-        return 0
-    return int(fs.read_text(spark, f"{_keys_folder(root)}/{max(earlier, key=int)}").strip())
-
-
-def read_stream_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact as loaded so far: the newest live version of each invoice line."""
-    path = _fact_folder(root)
-    if not fs.list_dirs(spark, path):
-        return spark.createDataFrame([], _empty_schema())
-    versions = spark.read.parquet(path)
-    values = [c for c in versions.columns if c not in ("invoice_line_id", "attempt")]
-    newest = versions.groupBy("invoice_line_id").agg(
-        F.max_by(F.struct(*values), F.struct("batch", "attempt")).alias("_v"))
-    return newest.where(F.col("_v.live")).select(
-        "invoice_line_id", *[F.col(f"_v.{c}").alias(c) for c in FACT_COLUMNS if c != "invoice_line_id"]
-    ).select(*FACT_COLUMNS)
-
-
-def _empty_schema() -> str:
-    return ("sales_key bigint, invoice_line_id bigint, date_key bigint, customer_key bigint, track_key bigint, "
-            "album_key bigint, genre_key bigint, media_type_key bigint, employee_key bigint, quantity int, "
-            "unit_price decimal(10,2), total_amount decimal(10,2)")
+    path = new_work_dir(store.spark, "arrived")
+    updated.write.parquet(path)  # also when there is nothing to add, since this is what updates the state
+    base = store.manifest()
+    if base.applied.get(stream, -1) >= batch_id:
+        return
+    new = store.spark.read.schema(updated.schema).parquet(path).where("_arrived = _last")
+    entry = base.tables[FACT]
+    rows = fact_rows(new, sides["invoice"], sides["track"], sides["store_customer"], warehouse_tables(store, base))
+    keyed = assign_surrogate_keys(rows, "invoice_line_id", "sales_key", entry.last_key)
+    columns, split, paths = [*FACT_COLUMNS, SALE_YEAR], PARTITION_BY[FACT], entry.paths
+    frame = keyed.frame.select(*columns)
+    again = new.where("_first < _last").select("invoice_line_id")
+    if again.limit(1).count():
+        fact = store.read(FACT, entry)
+        years = {r[0] for r in fact.join(again, "invoice_line_id", "left_semi").select(SALE_YEAR).distinct().collect()}
+        rest = fact.where(F.coalesce(SALE_YEAR, F.lit(0)).isin([y or 0 for y in years])).join(again, "invoice_line_id", "left_anti")
+        paths, frame = store.other_parts(FACT, entry, years), frame.unionByName(rest.select(*columns))
+    written = store.write_folder(FACT, evenly_split(frame, split), split)
+    store.publish({FACT: TableEntry([*paths, written], entry.schema, entry.last_key + keyed.count, split)}, base, {stream: batch_id})
 
 
 def start_fact_stream(
-    spark: SparkSession,
-    lines_path: str,
-    root: str,
-    invoices: DataFrame,
-    tracks: DataFrame,
-    customers: DataFrame,
-    dims: dict[str, DataFrame],
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-):
-    """Start the stream from the Parquet files at ``lines_path`` into the fact under ``root``.
-
-    ``invoices``, ``tracks`` and ``customers`` must hold one row per key. With
-    ``available_now`` the query processes what has arrived and stops.
+    store: TableStore, lines_path: str, sides: dict[str, DataFrame], stream: str = "invoice_lines",
+    available_now: bool = True, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start the stream from the Parquet files at ``lines_path`` into the fact of ``store``.
+
+    The store holds the loaded dimensions. ``sides`` are the tables ``invoice``, ``track`` and
+    ``store_customer``, each with one row per key. With ``available_now`` the query processes what has
+    arrived and stops. The state holds one row per invoice line id; for a long stream, set
+    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
     """
-    reader = spark.readStream.schema(INVOICE_LINE.schema)
+    reader = store.spark.readStream.schema(INVOICE_LINE.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.parquet(lines_path)
-    best = (
-        lines.where(F.col("invoice_line_id").isNotNull())
-        .groupBy("invoice_line_id")
-        .agg(F.min(F.struct(*_LINE_VALUES)).alias("_best"))
-        .select("invoice_line_id", *[F.col(f"_best.{c}").alias(c) for c in _LINE_VALUES])
-    )
-    fact_path = _fact_folder(root)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*INVOICE_LINE.column_names)
-        resolved = fact_rows(changed, invoices, tracks, customers, dims)
-        high_water = _high_water(spark, root, batch_id)
-        keyed = with_surrogate_keys(resolved, "invoice_line_id", "sales_key", int(high_water))
-        live = keyed.select(*FACT_COLUMNS).withColumn("live", F.lit(True))
-        gone = changed.select("invoice_line_id").join(resolved.select("invoice_line_id"), "invoice_line_id",
-                                                      "left_anti")
-        dead = gone.select(
-            *[F.col(c) if c == "invoice_line_id" else F.lit(None).cast(live.schema[c].dataType).alias(c)
-              for c in FACT_COLUMNS], F.lit(False).alias("live"))
-        # A replayed batch writes a new attempt folder beside any earlier one; attempts of one
-        # batch hold the same rows, so readers may take either and nothing is deleted.
-        out = f"{fact_path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        live.unionByName(dead).write.mode("errorifexists").parquet(out)
-        marker = f"{_keys_folder(root)}/{batch_id:012d}"
-        if not fs.exists(spark, marker):
-            issued = spark.read.parquet(out).agg(F.max("sales_key")).first()[0]
-            tmp = f"{_keys_folder(root)}/.{uuid.uuid4().hex}.tmp"  # so that a marker is never half written
-            fs.write_text(spark, tmp, str(max(int(issued or 0), high_water)))
-            fs.rename(spark, tmp, marker)
-
     writer = (
-        best.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
-        .foreachBatch(write_batch)
+        kept_lines(reader.parquet(lines_path)).writeStream.outputMode("update")
+        .option("checkpointLocation", f"{store.root}/_streams/{stream}")
+        .foreachBatch(lambda batch, batch_id: add_batch(store, stream, batch_id, batch, sides))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
