@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import new_work_dir
+from ..session import saved
 from .dimensions import DIMENSION_ORDER, KEY_OF
 
 
@@ -28,14 +28,11 @@ def filter_values(w: dict[str, DataFrame]) -> DataFrame:
     per dimension row, so more attributes cost no more reads of the fact. Sales without a match in a
     dimension count under NULL, as those with a missing value do. Artists are reached through the album.
     """
-    spark = w["fact_sales"].sparkSession
     direct = [n for n in DIMENSION_ORDER if n != "dim_artist"]
     keys = F.array(*[F.struct(F.lit(n).alias("dimension"), F.col(KEY_OF[n]).alias("key")) for n in direct])
     sums = (w["fact_sales"].select("total_amount", F.inline(keys)).groupBy("dimension", "key")
             .agg(F.count("*").alias("n"), F.sum("total_amount").cast("decimal(20,2)").alias("total")))
-    path = new_work_dir(spark, "key-sums")
-    sums.write.partitionBy("dimension").parquet(path)
-    sums = spark.read.schema(sums.schema).parquet(path)
+    sums = saved(sums, "key-sums", ["dimension"])
 
     found = None
     for name in DIMENSION_ORDER:

@@ -10,14 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_work_dir
-
-
-def _saved(df: DataFrame) -> DataFrame:
-    """Written to the shared folder and read back, so that steps do not pile up in one plan."""
-    path = new_work_dir(df.sparkSession, "levels")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from ..session import saved
 
 
 def _doubled(lines: DataFrame) -> DataFrame:
@@ -32,19 +25,19 @@ def loops(lines: DataFrame) -> DataFrame:
     ``lines`` holds ``node, above`` for every node that has a superior. Following everybody upwards, twice as far in
     each step, ends in loops only, and it has ended when the places reached become no fewer.
     """
-    far, reached = _saved(lines), None
+    far, reached = saved(lines, "levels"), None
     while True:
         places = far.select("above").distinct().count()
         if places == reached or not places:
             break
         reached = places
-        far = _saved(_doubled(far))
+        far = saved(_doubled(far), "levels")
     inside = lines.join(far.select(F.col("above").alias("node")).distinct(), "node", "left_semi")
-    least = _saved(inside.select("node", "above", F.least("node", "above").alias("loop")))
+    least = saved(inside.select("node", "above", F.least("node", "above").alias("loop")), "levels")
     while True:
         ahead = least.select(F.col("node").alias("_at"), F.col("above").alias("_next"), F.col("loop").alias("_loop"))
-        after = _saved(least.join(ahead, F.col("above") == F.col("_at")).select(
-            "node", F.col("_next").alias("above"), F.least("loop", "_loop").alias("loop"), (F.col("_loop") < F.col("loop")).alias("_lower")))
+        after = saved(least.join(ahead, F.col("above") == F.col("_at")).select(
+            "node", F.col("_next").alias("above"), F.least("loop", "_loop").alias("loop"), (F.col("_loop") < F.col("loop")).alias("_lower")), "levels")
         least = after.drop("_lower")
         if not after.where("_lower").limit(1).count():
             return least.select("node", "loop")
@@ -56,7 +49,7 @@ def team_sums(members: DataFrame, member: str, superior: str, sums: list[str]) -
     A team is the member and everyone whose line of superiors reaches them. ``members`` holds each member
     once; a superior that is NULL or no member ends the line. All members of a loop have the same team.
     """
-    given = _saved(members.select(F.col(member).alias("node"), F.col(superior).alias("above"), *sums))
+    given = saved(members.select(F.col(member).alias("node"), F.col(superior).alias("above"), *sums), "levels")
     types = {s: given.schema[s].dataType for s in sums}
 
     def added(columns: dict[str, str]) -> list:
@@ -68,12 +61,12 @@ def team_sums(members: DataFrame, member: str, superior: str, sums: list[str]) -
     above = named.select(F.col("node").alias("above"), F.col("team").alias("_above"))
     # members of a loop report to nobody outside it
     up = named.where("loop is null").select("team", "above").join(above, "above").select("team", F.col("_above").alias("up"))
-    now = _saved(named.groupBy("team").agg(*added({s: s for s in sums})).join(up, "team", "left"))
+    now = saved(named.groupBy("team").agg(*added({s: s for s in sums})).join(up, "team", "left"), "levels")
     while now.where("up is not null").limit(1).count():
         gained = now.where("up is not null").groupBy(F.col("up").alias("_up")).agg(*[F.sum(s).alias(f"_{s}") for s in sums])
         farther = now.select(F.col("team").alias("_team"), F.col("up").alias("_farther"))
-        now = _saved(
+        now = saved(
             now.join(gained, F.col("team") == F.col("_up"), "left").join(farther, F.col("up") == F.col("_team"), "left")
             .select("team", F.col("_farther").alias("up"),
-                    *[(F.col(s) + F.coalesce(f"_{s}", F.lit(0))).cast(types[s]).alias(s) for s in sums]))
+                    *[(F.col(s) + F.coalesce(f"_{s}", F.lit(0))).cast(types[s]).alias(s) for s in sums]), "levels")
     return named.select(F.col("node").alias(member), "team").join(now.drop("up"), "team").drop("team")

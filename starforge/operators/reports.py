@@ -176,11 +176,15 @@ def genre_share_by_year(fact: DataFrame, dim_genre: DataFrame, dim_date: DataFra
 
 
 def sales_by_country_and_year(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Buyers, quantity and revenue per country as stored, NULL being one group, and year."""
-    return (fact.join(dim_customer.select("customer_key", "country"), "customer_key")
-            .join(dim_date.select("date_key", "year"), "date_key").groupBy("country", "year")
-            .agg(F.countDistinct("customer_key").alias("customers"), F.sum("quantity").cast("bigint").alias("quantity_sold"),
-                 F.sum("total_amount").cast("decimal(20,2)").alias("revenue")))
+    """Buyers, quantity and revenue per country as stored, NULL being one group, and year.
+
+    The fact is summed per customer and year first, so every row that meets the customers is one buyer.
+    """
+    per_buyer = join_dates(fact, dim_date.select("date_key", "year")).groupBy("customer_key", "year").agg(
+        F.sum("quantity").alias("_q"), F.sum("total_amount").alias("_r"))
+    return (per_buyer.join(dim_customer.select("customer_key", "country"), "customer_key").groupBy("country", "year")
+            .agg(F.count("*").alias("customers"), F.sum("_q").cast("bigint").alias("quantity_sold"),
+                 F.sum("_r").cast("decimal(20,2)").alias("revenue")))
 
 
 def sales_by_version(versions: dict[int, dict[str, DataFrame]]) -> DataFrame:

@@ -93,7 +93,7 @@ def export_fact_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_cube_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the pivoted cube: date levels as row labels, (genre, media type, artist) across."""
+    """Export the pivoted cube as CSV, one line per populated cell."""
     session = cube_session(spark, source_dir)
     path = new_work_dir(spark, "cube-csv")
     csv_io.write_cube_csv(session.cube, path)

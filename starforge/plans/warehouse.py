@@ -22,6 +22,7 @@ from ..operators.dimensions import (
     SALE_YEAR, date_rows, dimension_rows, fact_rows, warehouse_schemas,
 )
 from ..operators.keys import assign_surrogate_keys, new_rows_only
+from ..session import saved
 from ..sources.store import Manifest, TableEntry, TableStore
 
 
@@ -51,6 +52,11 @@ def table_rows(name: str, src: dict[str, DataFrame], raw: dict[str, DataFrame],
     if existing is not None:
         rows = dedupe_tables({source: new_rows_only(raw[source], existing, natural_key)})[source]
     if name == FACT:
+        if existing is not None:
+            # Of the other tables only what the new lines name is deduplicated and joined.
+            rows = saved(rows, "new-lines")
+            src = {**src, **dedupe_tables({n: raw[n].join(rows.select(k).distinct(), k, "left_semi")
+                                           for n, k in (("invoice", "invoice_id"), ("track", "track_id"))})}
         return fact_rows(rows, src["invoice"], src["track"], src["store_customer"], dims)
     return dimension_rows(rows, DIMENSIONS[name], dims)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a warehouse job wants: adaptive execution re-plans joins from
 # measured sizes, splits skewed partitions and coalesces small ones.
@@ -50,3 +50,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A folder under the shared checkpoint folder for one run's written tables."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/starforge/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, label: str, split: list[str] | None = None) -> DataFrame:
+    """The rows of ``df``, written to the shared checkpoint folder, split by columns if need be, and read back.
+
+    Later steps read the files, so their plans stay small and a lost executor repeats nothing before them.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.partitionBy(*split or []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

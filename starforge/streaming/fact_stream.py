@@ -21,7 +21,7 @@ from ..model import INVOICE_LINE
 from ..operators.dimensions import FACT, FACT_COLUMNS, PARTITION_BY, SALE_YEAR, fact_rows
 from ..operators.keys import assign_surrogate_keys
 from ..plans.warehouse import evenly_split, warehouse_tables
-from ..session import new_work_dir
+from ..session import saved
 from ..sources.store import TableEntry, TableStore
 
 _LINE_VALUES = [c for c in INVOICE_LINE.column_names if c != "invoice_line_id"]
@@ -40,12 +40,11 @@ def add_batch(store: TableStore, stream: str, batch_id: int, updated: DataFrame,
 
     ``updated`` holds the rows of :func:`kept_lines` that the batch touched.
     """
-    path = new_work_dir(store.spark, "arrived")
-    updated.write.parquet(path)  # also when there is nothing to add, since this is what updates the state
+    updated = saved(updated, "arrived")  # also when there is nothing to add, since this is what updates the state
     base = store.manifest()
     if base.applied.get(stream, -1) >= batch_id:
         return
-    new = store.spark.read.schema(updated.schema).parquet(path).where("_arrived = _last")
+    new = updated.where("_arrived = _last")
     entry = base.tables[FACT]
     rows = fact_rows(new, sides["invoice"], sides["track"], sides["store_customer"], warehouse_tables(store, base))
     keyed = assign_surrogate_keys(rows, "invoice_line_id", "sales_key", entry.last_key)
