@@ -120,10 +120,34 @@ def test_near_duplicates_of_nothing_and_of_rows_without_ids(spark):
     assert sorted((r.class_id, r.links) for r in neardup.near_duplicates(docs).collect()) == [(4, 2)] * 3
 
 
-def test_prefixes_shorten_until_the_recall_is_reached():
-    depth = neardup.matched_prefix(0.8, 0.999, 18)
-    miss = [(1 - 0.8**d) ** 18 for d in (depth, depth + 1)]
-    assert miss[0] <= 0.001 < miss[1]
+def collection(spark, changes: int):
+    """Pairs of documents that differ in some of their 300 words, as nodes with signatures."""
+    rng = random.Random(changes)
+    rows = []
+    for i in range(400):
+        words = [str(rng.random()) for _ in range(300)]
+        copy = list(words)
+        for at in rng.sample(range(300), changes):
+            copy[at] = "x"
+        rows += [(2 * i + j, neardup.signature(neardup.shingles(" ".join(w)), 18).tobytes()) for j, w in enumerate((words, copy))]
+    return spark.createDataFrame(rows, "node long, signature binary")
+
+
+def test_prefixes_shorten_until_the_pairs_of_the_collection_meet(spark):
+    close, loose = (neardup.depth_for(collection(spark, n), 0.8, 0.999, 18) for n in (1, 6))
+    assert close == neardup.DEPTH and 3 <= loose < close
+    nothing = collection(spark, 1).where("node % 2 = 0")
+    assert neardup.depth_for(nothing, 0.8, 0.999, 18) == 5
+
+
+def test_common_boilerplate_does_not_bring_texts_together(spark):
+    rng = random.Random(3)
+    common = " ".join(f"notice{i}" for i in range(60))
+    rows = [(i, common + " " + " ".join(str(rng.random()) for _ in range(90))) for i in range(1500)]
+    nodes = spark.createDataFrame([(i, neardup.signature(neardup.shingles(t), 18).tobytes()) for i, t in rows], "node long, signature binary")
+    largest = neardup.meeting_places(nodes, neardup.depth_for(nodes, 0.8, 0.999, 18), 18).groupBy("tree", "place").count().agg(F.max("count")).first()[0]
+    assert largest < 75
+    assert neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("links > 0").count() == 0
 
 
 def test_components_of_a_long_chain(spark):
