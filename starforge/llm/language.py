@@ -56,32 +56,32 @@ def fit_languages(
     texts: DataFrame, *, text: str = "text", lang: str = "lang", sample: int = 256,
     dictionary_bytes: int = 65_536, most_languages: int = 1000,
 ) -> LanguageModel:
-    """Cut one dictionary per language from excerpts of about ``sample`` texts each.
+    """Cut one dictionary per language from excerpts of ``sample`` texts each, or of all its texts if there are fewer.
 
-    Rows without a text or a language are ignored. The texts are picked by their hash, so equal
-    input gives equal dictionaries. All dictionaries together stay under ``most_languages *
-    dictionary_bytes``; more languages than that are refused, as ``lang`` then holds something else.
+    Rows without a text or a language are ignored. Texts are picked by their hash, copies once, and so is the
+    place of the excerpt within the whole text, so equal input gives equal dictionaries. Every excerpt has
+    its share of the ``dictionary_bytes``, however many bytes a language's letters take. The ``most_languages``
+    most common languages are learned; texts of rarer ones go to whichever of these is closest.
     """
-    known = texts.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
+    known = texts.select(F.lower(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().limit(most_languages + 1).collect()}
-    if len(counts) > most_languages:
-        raise ValueError(f"more than {most_languages} languages in column {lang}")
+    counts = {r.lang: r for r in known.groupBy("lang").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")).orderBy(F.desc("rows"), "lang").limit(most_languages).collect()}
     if not counts:
         return LanguageModel({})
-    # 4 times the texts wanted are expected to pass; the limit per language is set by the excerpts below.
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 4 * sample / n))]),
-                         F.col("lang"))
-    excerpt = dictionary_bytes // sample
+    # Twice the texts wanted are expected to pass; the limit per language is set below.
+    share = F.element_at(F.create_map(*[F.lit(x) for k, r in counts.items() for x in (k, min(1.0, 2 * (sample + 16) / r.texts))]), F.col("lang"))
+    excerpt = dictionary_bytes // sample - 1
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    picked = (known.where(place < share)
-              .select("lang", F.lower(F.substring("text", 1, excerpt)).alias("text"), F.xxhash64("text").alias("h"))
+    start = F.pmod(F.xxhash64(F.lit("start"), "text"), F.greatest(F.length("text") - excerpt, F.lit(0)) + 1).cast("int") + 1
+    picked = (known.where(place < share).select("lang", F.substring("text", start, F.lit(excerpt)).alias("text"), F.xxhash64("text").alias("h"))
               .distinct().collect())
-    found: dict[str, list[str]] = {k: [] for k in sorted(counts, key=lambda k: (-counts[k], k))}
+    found: dict[str, list[bytes]] = {k: [] for k in counts}
+    # full excerpts first
     for r in sorted(picked, key=lambda r: (-len(r.text), r.h)):
         if len(found[r.lang]) < sample:
-            found[r.lang].append(r.text)
-    return LanguageModel({k: " ".join(v).encode()[-dictionary_bytes:].ljust(8) for k, v in found.items()})
+            found[r.lang].append(r.text.encode("utf-8", "replace")[:excerpt].decode("utf-8", "ignore").encode())
+    return LanguageModel({k: b" ".join(v).ljust(8) for k, v in found.items()})
 
 
 def language(spark: SparkSession, model: LanguageModel, least_margin: float = 0.002

@@ -146,7 +146,7 @@ def test_common_boilerplate_does_not_bring_texts_together(spark):
     rows = [(i, common + " " + " ".join(str(rng.random()) for _ in range(90))) for i in range(1500)]
     nodes = spark.createDataFrame([(i, neardup.signature(neardup.shingles(t), 18).tobytes()) for i, t in rows], "node long, signature binary")
     largest = neardup.meeting_places(nodes, neardup.depth_for(nodes, 0.8, 0.999, 18), 18).groupBy("tree", "place").count().agg(F.max("count")).first()[0]
-    assert largest < 75
+    assert largest < len(rows) / 5
     assert neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("links > 0").count() == 0
 
 

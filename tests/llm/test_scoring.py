@@ -75,3 +75,17 @@ def test_without_known_languages_everything_is_undetermined(spark):
     df = spark.createDataFrame([("some text", None)], "text string, lang string")
     judge = language.language(spark, language.fit_languages(df))
     assert df.select(judge("text")["lang_pred"]).first()[0] == "und"
+
+
+def test_every_language_learns_as_many_excerpts_from_all_parts_of_its_texts(spark):
+    rng = random.Random(5)
+    letters = {"ru": "абвгдежзиклмн", "zh": "天地玄黄宇宙洪荒日月盈昃", "en": "abcdefghij", "rare": "qxz"}
+    rows = [(k, "".join(rng.choice(v) for _ in range(900))) for k, v in letters.items() for _ in range(3 if k == "rare" else 90)]
+    rows += [("en", "copied " * 40)] * 5000  # copies made up for the test; they count once
+    model = language.fit_languages(spark.createDataFrame(rows, "lang string, text string"), sample=64, dictionary_bytes=8192, most_languages=3)
+    assert set(model.dictionaries) == {"en", "ru", "zh"}
+    for name, content in model.dictionaries.items():
+        excerpts = content.decode().split(" ")
+        assert len(content) <= 8192 and len(excerpts) >= 64
+        starts = [t.find(e) for e in excerpts for k, t in rows if k == name and len(e) > 30 and e in t]
+        assert max(starts) > 600
