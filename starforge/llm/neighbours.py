@@ -2,12 +2,14 @@
 
 Vectors are projected to a few dimensions and ordered along a Hilbert curve, which keeps what is near
 in space mostly near in order. Several curves, each over its own projection and shift, miss different
-neighbours. Spark range-partitions every order into blocks; a query is compared, in full precision,
-with the blocks around its own place in each order, and the nearest of all are kept.
-
-How many blocks that takes depends on the data: few for vectors in tight groups, many for vectors
-without structure. It is measured: for a bounded sample of queries the true neighbours are found by
-comparing them with every vector, and the window is made wide enough to reach the recall asked for.
+neighbours. Spark range-partitions every order; a query is compared, in full precision, with the vectors
+in a window around its own place in each order, and the nearest of all are kept.
+
+How many curves and how wide a window it takes depends on the data. It is measured: for a bounded sample of
+queries the true neighbours are found by comparing them with every vector, and of all numbers of curves that
+reach the recall asked for the one with the fewest comparisons is taken. Vectors in groups need a small part of
+all comparisons. For vectors without structure no order helps; one curve searched from end to end is then the
+cheapest, which compares every query with every vector once.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 
 from starforge.llm.frames import saved
 
-#: Curves, dimensions and bits per dimension of each, vectors per block, and vectors that set the scale.
-CURVES, DIMENSIONS, BITS, BLOCK, SCALE_SAMPLE = 3, 3, 16, 8192, 5000
+#: Curves at most, dimensions and bits per dimension of each, vectors and queries per task, and vectors that set the scale.
+CURVES, DIMENSIONS, BITS, BLOCK, QUERIES, SCALE_SAMPLE = 16, 8, 7, 8192, 20_000, 10_000
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -91,83 +93,142 @@ def neighbours(
     ``is_query`` is a condition over ``vec_id``. ``score`` is the Euclidean distance of the original
     vectors in double precision, and ties go to the smaller id. ``recall`` is the part of the true
     neighbours to find, measured on ``measured`` queries. Of equal vectors only the k + 1 with the
-    smallest ids can appear in a result, so only they are candidates. Repeated ids are one vector.
+    smallest ids can appear in a result, so only they are candidates, and equal queries are searched for once.
+    Repeated ids are one vector.
     """
-    same = Window.partitionBy("vector").orderBy("vec_id")
-    rows = (usable(vectors, vec_id, embedding).dropDuplicates(["vec_id"]).withColumn("candidate", F.row_number().over(same) <= k + 1)
-            .withColumn("is_query", is_query).where("candidate or is_query"))
-    rows = saved(rows, "vectors")
-    placed = _along_curves(rows)
-    window = _window(rows, placed, k, recall, measured)
-    blocks = placed.groupBy("curve").agg(F.min("block").alias("first"), F.max("block").alias("last"))
-    reach = F.ceil((F.col("last") - F.col("first") + 1) * F.lit(window)).cast("int")
-    asked = (placed.where("is_query").join(F.broadcast(blocks), "curve")
-             .select(F.col("curve").alias("on_curve"), F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
-                     F.explode(F.sequence(F.greatest("first", F.col("block") - reach), F.least("last", F.col("block") + reach))).alias("in_block")))
+    rows = saved(usable(vectors, vec_id, embedding).dropDuplicates(["vec_id"]).withColumn("is_query", is_query), "vectors")
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    asked = rows.where("is_query").select(F.col("vector").alias("_asked")).distinct()
+    several = saved(rows.select("vec_id", "vector").withColumn("place", place).where(F.col("place") <= k + 1)
+                    .join(asked, F.col("vector") == F.col("_asked"), "left")
+                    .select("vec_id", "vector", (F.col("_asked").isNotNull() & (F.col("place") == 1)).alias("asked")), "candidates")
+    count = several.count()
+    curves = Curves.through(several)
+    used, width = search_width(several, curves, k, recall, measured)
+    reach = int(np.ceil(width * count))
+    placed = _along_curves(several, curves, used, count)
+    # all queries that may reach one block, dealt out so that a task has a bounded number
+    parts = int(several.where("asked").count() * min(1.0, (2 * reach + BLOCK) / max(count, 1))) // QUERIES + 1
+    first, last = (F.floor(x / BLOCK) for x in (F.greatest(F.col("at") - reach, F.lit(0)), F.least(F.col("at") + reach, F.lit(max(count, 1) - 1))))
+    queries = placed.where("asked").select(
+        F.col("curve").alias("on_curve"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("in_part"), F.col("at").alias("query_at"),
+        F.col("vec_id").alias("query"), F.col("vector").alias("wanted"), F.explode(F.sequence(first, last)).alias("in_block"))
+    candidates = placed.select("curve", F.floor(F.col("at") / BLOCK).alias("block"), "at", "vec_id", "vector",
+                               F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
 
     def one_block(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(block):
-            matrix, ids = _matrix(block["vector"]), block["vec_id"].to_numpy()
-            for query, vector in zip(queries["query_id"], queries["query"]):
-                near, distance = nearest(np.asarray(vector, np.float64), matrix, ids, k + 1)
-                found += [(query, i, d) for i, d in zip(near.tolist(), distance.tolist()) if i != query]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    candidates = placed.where("candidate").select("curve", "block", "vec_id", "vector")
-    found = asked.groupBy("on_curve", "in_block").cogroup(candidates.groupBy("curve", "block")).applyInPandas(
-        one_block, "query_id long, vec_id long, score double")
-    return _best(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), k)
-
-
-def _best(found: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _along_curves(rows: DataFrame) -> DataFrame:
-    """Every row once per curve, with its ``curve`` and ``block``; blocks are numbered in the order of all curves."""
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SCALE_SAMPLE).select("vector").collect()
-    known = np.array([r.vector for r in sample], np.float64, ndmin=2)
-    rng = np.random.default_rng(11)
-    projection = rng.normal(size=(CURVES, known.shape[1], DIMENSIONS))
-    shift = rng.uniform(size=(CURVES, DIMENSIONS))
-    centre = known.mean(0) if len(known) else 0.0
-    scale = [max(float(((known - centre) @ p).std()), 1e-300) if len(known) else 1.0 for p in projection]
+            block, queries = block.sort_values("at"), queries.sort_values("query_at")
+            matrix, ids, at = _matrix(block["vector"]), block["vec_id"].to_numpy(), block["at"].to_numpy()
+            for start in range(0, len(queries), 64):
+                some = queries.iloc[start:start + 64]  # near each other on the curve, so their windows are one
+                a, b = np.searchsorted(at, [some["query_at"].iloc[0] - reach, some["query_at"].iloc[-1] + reach + 1])
+                if a < b:
+                    found += _nearest_of_many(some["query"].to_numpy(), _matrix(some["wanted"]), matrix[a:b], ids[a:b], k + 1)
+        return pd.DataFrame(found, columns=["query", "vec_id", "score"]).astype({"query": "int64", "vec_id": "int64", "score": "float64"})
+
+    found = queries.groupBy("on_curve", "in_block", "in_part").cogroup(candidates.groupBy("curve", "block", "part")).applyInPandas(
+        one_block, "query long, vec_id long, score double")
+    best = _best(found.groupBy("query", "vec_id").agg(F.min("score").alias("score")), "query", k + 1)
+    same = several.where("asked").select(F.col("vec_id").alias("query"), F.col("vector").alias("wanted"))
+    named = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "vector").join(same, F.col("vector") == F.col("wanted")).select("query_id", "query")
+    return _best(named.join(best.drop("rank"), "query").where("query_id != vec_id").select("query_id", "vec_id", "score"), "query_id", k)
+
+
+def _nearest_of_many(names: np.ndarray, queries: np.ndarray, matrix: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, float]]:
+    """The k nearest vectors of each query; a matrix product picks who is measured exactly."""
+    square = (queries**2).sum(1)[:, None] - 2 * queries @ matrix.T + (matrix**2).sum(1)
+    slack = 1e-9 * ((queries**2).sum(1) + (matrix**2).sum(1).max())
+    least = np.partition(square, k - 1, axis=1)[:, k - 1] + slack if matrix.shape[0] > k else np.full(len(queries), np.inf)
+    found = []
+    for name, query, row, most in zip(names.tolist(), queries, square, least):
+        some = np.flatnonzero(row <= most) if np.isfinite(row).all() else np.arange(len(ids))
+        near, distance = nearest(query, matrix[some], ids[some], k)
+        found += zip([name] * len(near), near.tolist(), distance.tolist())
+    return found
+
+
+def _best(found: DataFrame, query: str, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(query).orderBy("score", "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select(query, "rank", "vec_id", "score")
+
+
+class Curves:
+    """Shifted curves over projections of vectors, scaled to a sample of them."""
+
+    def __init__(self, known: np.ndarray):
+        rng = np.random.default_rng(11)
+        width = known.shape[1]
+        self.projection = rng.normal(size=(CURVES, width, DIMENSIONS))
+        self.shift = rng.uniform(size=(CURVES, DIMENSIONS))
+        self.centre = known.mean(0) if len(known) else np.zeros(width)
+        self.scale = [max(float(((known - self.centre) @ p).std()), 1e-300) if len(known) else 1.0 for p in self.projection]
+        self.sample = [np.sort(self.keys(known, c)) for c in range(CURVES)]
+
+    @classmethod
+    def through(cls, rows: DataFrame) -> Curves:
+        sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SCALE_SAMPLE).select("vector").collect()
+        return cls(np.array([r.vector for r in sample], np.float64, ndmin=2))
+
+    def keys(self, matrix: np.ndarray, curve: int) -> np.ndarray:
+        """Places along a curve."""
+        # spread evenly over 0 to 1, then moved by the curve's own shift
+        even = 0.5 + 0.5 * np.tanh(0.8 * ((matrix - self.centre) @ self.projection[curve]) / self.scale[curve])
+        return hilbert_key(np.minimum((even + self.shift[curve]) * (1 << (BITS - 1)), (1 << BITS) - 1), BITS)
+
+    def part_before(self, matrix: np.ndarray, curve: int) -> np.ndarray:
+        """About which part of all vectors lies before these on a curve."""
+        sample, keys = self.sample[curve], self.keys(matrix, curve)
+        return (np.searchsorted(sample, keys) + np.searchsorted(sample, keys, "right")) / (2 * max(len(sample), 1))
+
+
+def search_width(rows: DataFrame, curves: Curves, k: int, recall: float, measured: int) -> tuple[int, float]:
+    """How many curves to search, and which part of all vectors on either side of a query."""
+    sample = rows.where("asked").orderBy(F.xxhash64("vec_id"), "vec_id").limit(measured).select("vec_id", "vector").collect()
+    if not sample:
+        return 1, 0.0
+    names, queries = np.array([r.vec_id for r in sample]), np.array([r.vector for r in sample], np.float64)
 
-    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                matrix = _matrix(batch["vector"]) - centre
-                for curve in range(CURVES):
-                    # spread evenly over 0 to 1, then moved by the curve's own shift
-                    even = 0.5 + 0.5 * np.tanh(0.8 * (matrix @ projection[curve]) / scale[curve])
-                    cells = np.minimum((even + shift[curve]) * (1 << (BITS - 1)), (1 << BITS) - 1)
-                    yield batch.assign(curve=curve, key=hilbert_key(cells, BITS))
-
-    keyed = rows.mapInPandas(order, "vec_id long, vector array<double>, candidate boolean, is_query boolean, curve int, key long")
-    count = CURVES * (rows.count() // BLOCK + 1)
-    return saved(keyed.repartitionByRange(count, "curve", "key").withColumn("block", F.spark_partition_id()).drop("key"), "curves")
+                found = _nearest_of_many(names, queries, _matrix(batch["vector"]), batch["vec_id"].to_numpy(), k + 1)
+                yield pd.DataFrame([x for x in found if x[0] != x[1]], columns=["query", "vec_id", "score"])
+
+    true = _best(rows.select("vec_id", "vector").mapInPandas(compare, "query long, vec_id long, score double"), "query", k)
+    pairs = true.join(rows.select("vec_id", "vector"), "vec_id").select("query", "vector").collect()  # k per sampled query
+    if not pairs:
+        return 1, 0.0
+    order = np.argsort(names)
+    asker = order[np.searchsorted(names, [r.query for r in pairs], sorter=order)]
+    near = np.array([r.vector for r in pairs], np.float64)
+    best, apart = (np.inf, 1, 1.0), np.full(len(pairs), np.inf)
+    for c in range(CURVES):
+        apart = np.minimum(apart, np.abs(curves.part_before(queries, c)[asker] - curves.part_before(near, c)))
+        width = min(1.0, float(np.quantile(apart, recall)) + 1 / SCALE_SAMPLE)
+        best = min(best, ((c + 1) * min(1.0, 2 * width), c + 1, width))
+    return (1, 1.0) if best[0] >= 1 else best[1:]
+
+
+def _along_curves(rows: DataFrame, curves: Curves, used: int, count: int) -> DataFrame:
+    """Every row once per curve, with its ``curve`` and its place ``at`` in that curve's order, from 0."""
+    shared = rows.sparkSession.sparkContext.broadcast(curves)
 
-
-def _window(rows: DataFrame, placed: DataFrame, k: int, recall: float, measured: int) -> float:
-    """Part of a curve's blocks to search on either side of a query."""
-    sample = rows.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(measured).select("vec_id", "vector").collect()
-    if not sample:
-        return 0.0
-    queries = [(r.vec_id, np.array(r.vector, np.float64)) for r in sample]
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                matrix, ids = _matrix(batch["vector"]), batch["vec_id"].to_numpy()
-                found = [(q, i, d) for q, v in queries for i, d in zip(*nearest(v, matrix, ids, k + 1)) if i != q]
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    true = _best(rows.where("candidate").mapInPandas(compare, "query_id long, vec_id long, score double"), k)
-    at = placed.select("vec_id", "curve", "block")
-    span = placed.groupBy("curve").agg((F.max("block") - F.min("block") + 1).alias("span"))
-    apart = (true.join(at, "vec_id").join(at.select(F.col("vec_id").alias("query_id"), "curve", F.col("block").alias("own")), ["query_id", "curve"])
-             .join(F.broadcast(span), "curve").groupBy("query_id", "vec_id")
-             .agg(F.min(F.abs(F.col("block") - F.col("own")) / F.col("span")).alias("apart")))
-    return apart.agg(F.percentile("apart", F.lit(recall))).first()[0] or 0.0
+                matrix = _matrix(batch["vector"])
+                for curve in range(used):
+                    yield batch.assign(curve=curve, key=shared.value.keys(matrix, curve))
+
+    keyed = rows.mapInPandas(order, "vec_id long, vector array<double>, asked boolean, curve int, key long")
+    order_by = ["curve", "key", "vec_id"]
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = saved(keyed.repartitionByRange(used * (count // BLOCK + 1), *order_by).sortWithinPartitions(*order_by)
+                     .withColumns({"block": F.spark_partition_id(), "within": within}), "curves")
+    # One number per range partition: the rows before it, over all curves, each of which has all rows.
+    sizes = {r.block: r["count"] for r in numbered.groupBy("block").count().collect()}
+    before = np.cumsum([0] + [sizes.get(b, 0) for b in range(max(sizes, default=0) + 1)]).tolist()
+    start = F.element_at(F.lit(before).cast("array<long>"), F.col("block") + 1)
+    return numbered.select("vec_id", "vector", "asked", "curve", (start + F.col("within") - F.col("curve") * F.lit(count)).alias("at"))

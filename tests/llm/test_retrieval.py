@@ -86,6 +86,25 @@ def test_neighbours_reach_the_recall_and_skip_unusable_vectors(spark, monkeypatc
     assert neighbours.neighbours(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_grouped_vectors_need_few_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 1000)
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(100, 24))[np.arange(20_000) % 100] + rng.normal(size=(20_000, 24)) / 8
+    points[500:900] = points[500]  # one vector many times, asked for many times
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    seen = []
+    measure = neighbours.search_width
+    monkeypatch.setattr(neighbours, "search_width", lambda *a: seen.append(measure(*a)) or seen[-1])
+    found = neighbours.neighbours(df, F.col("vec_id") % 100 == 0).collect()
+    curves, width = seen[0]
+    assert 2 * width * curves < 0.1
+    hits, ids = 0, np.arange(20_000)
+    for q in range(0, 20_000, 100):
+        near, _ = neighbours.nearest(points[q], points[ids != q], ids[ids != q], 10)
+        hits += len(set(near.tolist()) & {r.vec_id for r in found if r.query_id == q})
+    assert len(found) == 2000 and hits >= 0.9 * 2000
+
+
 ODD = ["", " ", "  two  spaces ", "▁mark ▁▁", "naïve 東京 🦊\n\ttab", "\x00", "x" * 30_000, "word " * 20_000]
 
 
