@@ -7,7 +7,7 @@ in a window around its own place in each order, and the nearest of all are kept.
 
 How many curves and how wide a window it takes depends on the data. It is measured: for a bounded sample of
 queries the true neighbours are found by comparing them with every vector, and of all numbers of curves that
-reach the recall asked for the one with the fewest comparisons is taken. Vectors in groups need a small part of
+reach the recall asked for the one with the least work is taken. Vectors in groups need a small part of
 all comparisons. For vectors without structure no order helps; one curve searched from end to end is then the
 cheapest, which compares every query with every vector once.
 """
@@ -25,6 +25,8 @@ from starforge.llm.frames import saved
 
 #: Curves at most, dimensions and bits per dimension of each, vectors and queries per task, and vectors that set the scale.
 CURVES, DIMENSIONS, BITS, BLOCK, QUERIES, SCALE_SAMPLE = 16, 8, 7, 8192, 20_000, 10_000
+#: Comparisons that take as long as placing a vector on one more curve.
+PLACING = 2000
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -104,13 +106,14 @@ def neighbours(
                     .select("vec_id", "vector", (F.col("_asked").isNotNull() & (F.col("place") == 1)).alias("asked")), "candidates")
     count = several.count()
     curves = Curves.through(several)
-    used, width = search_width(several, curves, k, recall, measured)
+    queries = several.where("asked").count()
+    used, width = search_width(several, curves, k, recall, measured, queries)
     reach = int(np.ceil(width * count))
     placed = _along_curves(several, curves, used, count)
     # all queries that may reach one block, dealt out so that a task has a bounded number
-    parts = int(several.where("asked").count() * min(1.0, (2 * reach + BLOCK) / max(count, 1))) // QUERIES + 1
+    parts = int(queries * min(1.0, (2 * reach + BLOCK) / max(count, 1))) // QUERIES + 1
     first, last = (F.floor(x / BLOCK) for x in (F.greatest(F.col("at") - reach, F.lit(0)), F.least(F.col("at") + reach, F.lit(max(count, 1) - 1))))
-    queries = placed.where("asked").select(
+    wanted = placed.where("asked").select(
         F.col("curve").alias("on_curve"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("in_part"), F.col("at").alias("query_at"),
         F.col("vec_id").alias("query"), F.col("vector").alias("wanted"), F.explode(F.sequence(first, last)).alias("in_block"))
     candidates = placed.select("curve", F.floor(F.col("at") / BLOCK).alias("block"), "at", "vec_id", "vector",
@@ -128,7 +131,7 @@ def neighbours(
                     found += _nearest_of_many(some["query"].to_numpy(), _matrix(some["wanted"]), matrix[a:b], ids[a:b], k + 1)
         return pd.DataFrame(found, columns=["query", "vec_id", "score"]).astype({"query": "int64", "vec_id": "int64", "score": "float64"})
 
-    found = queries.groupBy("on_curve", "in_block", "in_part").cogroup(candidates.groupBy("curve", "block", "part")).applyInPandas(
+    found = wanted.groupBy("on_curve", "in_block", "in_part").cogroup(candidates.groupBy("curve", "block", "part")).applyInPandas(
         one_block, "query long, vec_id long, score double")
     best = _best(found.groupBy("query", "vec_id").agg(F.min("score").alias("score")), "query", k + 1)
     same = several.where("asked").select(F.col("vec_id").alias("query"), F.col("vector").alias("wanted"))
@@ -183,8 +186,8 @@ class Curves:
         return (np.searchsorted(sample, keys) + np.searchsorted(sample, keys, "right")) / (2 * max(len(sample), 1))
 
 
-def search_width(rows: DataFrame, curves: Curves, k: int, recall: float, measured: int) -> tuple[int, float]:
-    """How many curves to search, and which part of all vectors on either side of a query."""
+def search_width(rows: DataFrame, curves: Curves, k: int, recall: float, measured: int, asked: int) -> tuple[int, float]:
+    """How many curves to search for ``asked`` queries, and which part of all vectors on either side of a query."""
     sample = rows.where("asked").orderBy(F.xxhash64("vec_id"), "vec_id").limit(measured).select("vec_id", "vector").collect()
     if not sample:
         return 1, 0.0
@@ -207,8 +210,8 @@ def search_width(rows: DataFrame, curves: Curves, k: int, recall: float, measure
     for c in range(CURVES):
         apart = np.minimum(apart, np.abs(curves.part_before(queries, c)[asker] - curves.part_before(near, c)))
         width = min(1.0, float(np.quantile(apart, recall)) + 1 / SCALE_SAMPLE)
-        best = min(best, ((c + 1) * min(1.0, 2 * width), c + 1, width))
-    return (1, 1.0) if best[0] >= 1 else best[1:]
+        best = min(best, ((c + 1) * (min(1.0, 2 * width) * asked + PLACING), c + 1, width))
+    return best[1:] if best[0] < asked + PLACING else (1, 1.0)
 
 
 def _along_curves(rows: DataFrame, curves: Curves, used: int, count: int) -> DataFrame:

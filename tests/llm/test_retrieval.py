@@ -88,6 +88,7 @@ def test_neighbours_reach_the_recall_and_skip_unusable_vectors(spark, monkeypatc
 
 def test_grouped_vectors_need_few_comparisons(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 1000)
+    monkeypatch.setattr(neighbours, "PLACING", 0)  # so that few queries are worth many curves
     rng = np.random.default_rng(3)
     points = rng.normal(size=(100, 24))[np.arange(20_000) % 100] + rng.normal(size=(20_000, 24)) / 8
     points[500:900] = points[500]  # one vector many times, asked for many times
