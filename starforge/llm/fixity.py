@@ -3,11 +3,19 @@
 Every record of an archive is hashed, and the hashes of all records that start in one range of a file
 are hashed again, in order of offset. Ranges join to longer ones, up to whole files. Two copies are compared from the top: only where a range differs are its parts compared, so an
 audit of sound copies reads a few hashes per file, and one of damaged copies finds the damaged records.
+
+Archives are written by Spark tasks and audited from the stored bytes: every file is read where it lies and
+cut into its records, so damage to any byte shows, whatever the records were made from.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import hashlib
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.frames import saved
@@ -40,6 +48,57 @@ def lay_out(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", bod
             .withColumn("offset", F.sum("length").over(order) - F.col("length")).select("page_id", "file", "offset", "length"))
 
 
+def write_archive(pages: DataFrame, folder: str, *, url: str = "url", body: str = "html", file_bytes: int = 1 << 25) -> None:
+    """Write every page as a record of WARC files of about ``file_bytes`` in a new folder, one sub-folder ``file=N`` each.
+
+    Repeated pages are records of their own.
+    """
+    record = warc_record(F.col(url), F.col(body))
+    files = (pages.agg(F.sum(F.octet_length(record))).first()[0] or 0) // file_bytes + 1
+    store_files(pages.select(record.cast("binary").alias("content")).repartition(files).withColumn("file", F.spark_partition_id()), folder)
+
+
+def store_files(parts: DataFrame, folder: str) -> None:
+    """Write ``file, content``: the contents of a file's rows follow each other. Each ends in a line feed, or gets one."""
+    text = F.when(F.substring("content", -1, 1) == F.lit(b"\n"), F.expr("substring(content, 1, octet_length(content) - 1)")).otherwise(F.col("content"))
+    parts.select("file", text.cast("string").alias("value")).write.partitionBy("file").text(folder, lineSep="\n")
+
+
+def stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file, content`` of the files in a folder. A task holds one file, or a few small ones."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+            .select(F.regexp_extract("path", r"/file=(\d+)/", 1).cast("long").alias("file"), "content"))
+
+
+def cut_records(content: bytes) -> Iterator[tuple[int, bytes]]:
+    """Offset and bytes of every record of a WARC file.
+
+    Where a record does not end as its header says, it is taken to end where the next one starts.
+    """
+    at = 0
+    while at < len(content):
+        head = content.find(b"\r\n\r\n", at)
+        length = re.search(rb"\r\nContent-Length: (\d{1,18})$", content[at:head]) if head >= 0 else None
+        end = head + 8 + int(length[1]) if length else -1
+        if content[end - 4:end] != b"\r\n\r\n" or content[end:end + 5] not in (b"WARC/", b""):
+            following = content.find(b"\r\n\r\nWARC/", at)
+            end = following + 4 if following >= 0 else len(content)
+        yield at, content[at:end]
+        at = end
+
+
+def stored_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """``file, offset, length, digest`` of every record stored in a folder."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file, content in zip(batch["file"], batch["content"]):
+                found = [(file, at, len(r), hashlib.sha256(r).hexdigest()) for at, r in cut_records(content)]
+                yield pd.DataFrame(found, columns=["file", "offset", "length", "digest"])
+
+    return stored_files(spark, folder).mapInPandas(read, "file long, offset long, length long, digest string")
+
+
 def manifest(records: DataFrame, *, record: str = "record") -> DataFrame:
     """``file, offset, length, digest`` of every record of one copy, from ``file``, ``offset`` and the record's content.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from starforge.llm import fixity, neighbours, pieces, search, urls
+from starforge.session import new_work_dir
 
 
 def test_search_equals_scoring_every_document(spark, monkeypatch):
@@ -161,3 +162,29 @@ def test_fixity_finds_exactly_the_damaged_records(spark):
     assert {(at[r.file, r.offset], r.kind) for r in fixity.find_damage(whole, copy).collect()} == {(5, "altered"), (600, "altered"), (17, "missing")}
     assert {r.kind for r in fixity.find_damage(copy, whole).collect()} == {"altered", "extra"}
     assert fixity.find_damage(whole, whole).count() == 0 and fixity.find_damage(whole.where("false"), whole.where("false")).count() == 0
+
+
+def test_damage_to_stored_bytes_is_found_where_it_is(spark):
+    rows = [(i, f"http://h/{i}", "pâge\r\n\r\n" * (i % 300)) for i in range(600)] + [(7, "http://h/7", "again"), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    whole, copy = new_work_dir(spark, "t-warc"), new_work_dir(spark, "t-warc-copy")
+    fixity.write_archive(pages, whole, file_bytes=300_000)
+    files = {r.file: bytes(r.content) for r in fixity.stored_files(spark, whole).collect()}
+    records = {(f, at): r for f, content in files.items() for at, r in fixity.cut_records(content)}
+    assert len(files) > 2 and len(records) == len(rows)
+    want = [("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+             % (u or "", len((h or "").encode()), h or "")).encode() for _, u, h in rows]
+    assert sorted(records.values()) == sorted(want)
+    # damage made up for the test: a changed byte in a body, one in a header's length, and a cut file
+    starts = {f: sorted(at for g, at in records if g == f) for f in files}
+    body, header = starts[0][3], starts[1][4]
+    changed = {0: body + len(records[0, body]) - 5, 1: header + records[1, header].index(b"Length: ") + 8}
+    damaged = {f: bytearray(c) for f, c in files.items()}
+    for f, at in changed.items():
+        damaged[f][at] = ord("x")
+    cut = starts[2][-3] + 20
+    del damaged[2][cut:]
+    fixity.store_files(spark.createDataFrame([(f, bytes(c)) for f, c in damaged.items()], "file long, content binary"), copy)
+    found = fixity.find_damage(fixity.stored_manifest(spark, whole), fixity.stored_manifest(spark, copy)).collect()
+    assert {(r.file, r.offset, r.kind) for r in found} == {
+        (0, body, "altered"), (1, header, "altered"), (2, starts[2][-3], "altered"), (2, starts[2][-2], "missing"), (2, starts[2][-1], "missing")}
