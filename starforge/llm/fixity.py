@@ -51,11 +51,14 @@ def lay_out(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", bod
 def write_archive(pages: DataFrame, folder: str, *, url: str = "url", body: str = "html", file_bytes: int = 1 << 25) -> None:
     """Write every page as a record of WARC files of about ``file_bytes`` in a new folder, one sub-folder ``file=N`` each.
 
-    Repeated pages are records of their own.
+    Repeated pages are records of their own. Every task writes the pages it reads, so no page is shuffled; its
+    files hold equal numbers of records, as many as make ``file_bytes`` on average.
     """
     record = warc_record(F.col(url), F.col(body))
-    files = (pages.agg(F.sum(F.octet_length(record))).first()[0] or 0) // file_bytes + 1
-    store_files(pages.select(record.cast("binary").alias("content")).repartition(files).withColumn("file", F.spark_partition_id()), folder)
+    length = pages.agg(F.avg(F.octet_length(record))).first()[0] or 1
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    number = F.spark_partition_id().cast("long") * (1 << 20) + F.floor(within / F.lit(max(1, int(file_bytes / length))))
+    store_files(pages.select(number.alias("file"), record.cast("binary").alias("content")), folder)
 
 
 def store_files(parts: DataFrame, folder: str) -> None:

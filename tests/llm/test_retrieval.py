@@ -166,7 +166,7 @@ def test_fixity_finds_exactly_the_damaged_records(spark):
 
 def test_damage_to_stored_bytes_is_found_where_it_is(spark):
     rows = [(i, f"http://h/{i}", "pâge\r\n\r\n" * (i % 300)) for i in range(600)] + [(7, "http://h/7", "again"), (None, None, None)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
     whole, copy = new_work_dir(spark, "t-warc"), new_work_dir(spark, "t-warc-copy")
     fixity.write_archive(pages, whole, file_bytes=300_000)
     files = {r.file: bytes(r.content) for r in fixity.stored_files(spark, whole).collect()}
@@ -177,14 +177,15 @@ def test_damage_to_stored_bytes_is_found_where_it_is(spark):
     assert sorted(records.values()) == sorted(want)
     # damage made up for the test: a changed byte in a body, one in a header's length, and a cut file
     starts = {f: sorted(at for g, at in records if g == f) for f in files}
-    body, header = starts[0][3], starts[1][4]
-    changed = {0: body + len(records[0, body]) - 5, 1: header + records[1, header].index(b"Length: ") + 8}
+    one, two, three = sorted(files)[:3]
+    body, header = starts[one][3], starts[two][4]
+    changed = {one: body + len(records[one, body]) - 5, two: header + records[two, header].index(b"Length: ") + 8}
     damaged = {f: bytearray(c) for f, c in files.items()}
     for f, at in changed.items():
         damaged[f][at] = ord("x")
-    cut = starts[2][-3] + 20
-    del damaged[2][cut:]
+    last = starts[three][-3:]
+    del damaged[three][last[0] + 20:]
     fixity.store_files(spark.createDataFrame([(f, bytes(c)) for f, c in damaged.items()], "file long, content binary"), copy)
     found = fixity.find_damage(fixity.stored_manifest(spark, whole), fixity.stored_manifest(spark, copy)).collect()
     assert {(r.file, r.offset, r.kind) for r in found} == {
-        (0, body, "altered"), (1, header, "altered"), (2, starts[2][-3], "altered"), (2, starts[2][-2], "missing"), (2, starts[2][-1], "missing")}
+        (one, body, "altered"), (two, header, "altered"), (three, last[0], "altered"), (three, last[1], "missing"), (three, last[2], "missing")}
