@@ -4,17 +4,18 @@ Every record of an archive is hashed, and the hashes of all records that start i
 are hashed again, in order of offset. Ranges join to longer ones, up to whole files. Two copies are compared from the top: only where a range differs are its parts compared, so an
 audit of sound copies reads a few hashes per file, and one of damaged copies finds the damaged records.
 
-Archives are written by Spark tasks and audited from the stored bytes: every file is read where it lies and
-cut into its records, so damage to any byte shows, whatever the records were made from.
+Archives are written by Spark tasks as .warc.gz files, every record compressed by itself, and audited from the
+stored bytes: every file is read where it lies and cut into its records, so damage to any byte shows.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ RANGES = (1 << 18, 1 << 24, 1 << 62)
 
 _NODE = ["file", "node"]
 
+#: How a compressed record starts and ends. The last byte of a gzip member is 0 if it holds less than 16 MB.
+START, END = gzip.compress(b"", 3, mtime=0)[:10], b"\x00"
+
 
 def warc_record(url: Column, body: Column) -> Column:
     """A WARC/1.0 resource record; null values are written as empty ones."""
@@ -49,22 +53,38 @@ def lay_out(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", bod
 
 
 def write_archive(pages: DataFrame, folder: str, *, url: str = "url", body: str = "html", file_bytes: int = 1 << 25) -> None:
-    """Write every page as a record of WARC files of about ``file_bytes`` in a new folder, one sub-folder ``file=N`` each.
+    """Write every page as a record of WARC files in a new folder, one sub-folder ``file=N`` each.
 
     Repeated pages are records of their own. Every task writes the pages it reads, so no page is shuffled; its
-    files hold equal numbers of records, as many as make ``file_bytes`` on average.
+    files hold equal numbers of records, as many as make ``file_bytes`` on average before compression.
     """
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                yield pa.RecordBatch.from_arrays([part["file"], pa.array(map(packed, part["record"].to_pylist()), pa.binary())], ["file", "content"])
+
     record = warc_record(F.col(url), F.col(body))
     length = pages.agg(F.avg(F.octet_length(record))).first()[0] or 1
     within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     number = F.spark_partition_id().cast("long") * (1 << 20) + F.floor(within / F.lit(max(1, int(file_bytes / length))))
-    store_files(pages.select(number.alias("file"), record.cast("binary").alias("content")), folder)
+    store_files(pages.select(number.alias("file"), record.cast("binary").alias("record")).mapInArrow(compress, "file long, content binary"), folder)
+
+
+def packed(record: bytes) -> bytes:
+    """A record as a gzip member; one of 16 MB or more is followed by an empty member, so that it ends alike."""
+    found = gzip.compress(record, 3, mtime=0)
+    return found if found.endswith(END) else found + gzip.compress(b"", 3, mtime=0)
 
 
 def store_files(parts: DataFrame, folder: str) -> None:
-    """Write ``file, content``: the contents of a file's rows follow each other. Each ends in a line feed, or gets one."""
-    text = F.when(F.substring("content", -1, 1) == F.lit(b"\n"), F.expr("substring(content, 1, octet_length(content) - 1)")).otherwise(F.col("content"))
-    parts.select("file", text.cast("string").alias("value")).write.partitionBy("file").text(folder, lineSep="\n")
+    """Write ``file, content``: the contents of a file's rows follow each other. Each ends in a zero byte, or gets one.
+
+    Spark's text files end every row with a separator, which here is the row's own last byte.
+    """
+    ended = F.substring("content", -1, 1) == F.lit(END)
+    text = F.when(ended, F.expr("substring(content, 1, octet_length(content) - 1)")).otherwise(F.col("content"))
+    parts.select("file", text.cast("string").alias("value")).write.partitionBy("file").text(folder, lineSep=END.decode())
 
 
 def stored_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,18 +94,11 @@ def stored_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cut_records(content: bytes) -> Iterator[tuple[int, bytes]]:
-    """Offset and bytes of every record of a WARC file.
-
-    Where a record does not end as its header says, it is taken to end where the next one starts.
-    """
+    """Offset and stored bytes of every record of a file; each lasts until the next one starts."""
     at = 0
     while at < len(content):
-        head = content.find(b"\r\n\r\n", at)
-        length = re.search(rb"\r\nContent-Length: (\d{1,18})$", content[at:head]) if head >= 0 else None
-        end = head + 8 + int(length[1]) if length else -1
-        if content[end - 4:end] != b"\r\n\r\n" or content[end:end + 5] not in (b"WARC/", b""):
-            following = content.find(b"\r\n\r\nWARC/", at)
-            end = following + 4 if following >= 0 else len(content)
+        following = content.find(START, at + 1)
+        end = following if following >= 0 else len(content)
         yield at, content[at:end]
         at = end
 

@@ -1,5 +1,6 @@
 """Search, neighbours, pieces, URLs and fixity against brute-force versions or exact round trips."""
 
+import gzip
 import math
 import random
 from collections import Counter
@@ -174,18 +175,18 @@ def test_damage_to_stored_bytes_is_found_where_it_is(spark):
     assert len(files) > 2 and len(records) == len(rows)
     want = [("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
              % (u or "", len((h or "").encode()), h or "")).encode() for _, u, h in rows]
-    assert sorted(records.values()) == sorted(want)
-    # damage made up for the test: a changed byte in a body, one in a header's length, and a cut file
+    assert sorted(map(gzip.decompress, records.values())) == sorted(want)
+    assert all(gzip.decompress(c).count(b"WARC/1.0") == len([1 for g, _ in records if g == f]) for f, c in files.items())
+    # damage made up for the test: two changed bytes and a cut file
     starts = {f: sorted(at for g, at in records if g == f) for f in files}
     one, two, three = sorted(files)[:3]
-    body, header = starts[one][3], starts[two][4]
-    changed = {one: body + len(records[one, body]) - 5, two: header + records[two, header].index(b"Length: ") + 8}
+    body, end = starts[one][3], starts[two][4]
     damaged = {f: bytearray(c) for f, c in files.items()}
-    for f, at in changed.items():
-        damaged[f][at] = ord("x")
+    damaged[one][body + 40] ^= 1
+    damaged[two][end + len(records[two, end]) - 6] ^= 255
     last = starts[three][-3:]
     del damaged[three][last[0] + 20:]
     fixity.store_files(spark.createDataFrame([(f, bytes(c)) for f, c in damaged.items()], "file long, content binary"), copy)
     found = fixity.find_damage(fixity.stored_manifest(spark, whole), fixity.stored_manifest(spark, copy)).collect()
     assert {(r.file, r.offset, r.kind) for r in found} == {
-        (one, body, "altered"), (two, header, "altered"), (three, last[0], "altered"), (three, last[1], "missing"), (three, last[2], "missing")}
+        (one, body, "altered"), (two, end, "altered"), (three, last[0], "altered"), (three, last[1], "missing"), (three, last[2], "missing")}
