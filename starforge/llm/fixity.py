@@ -1,8 +1,9 @@
 """Fixity audits of WARC archives that are kept in several copies, with Merkle trees.
 
 Every record of an archive is hashed, and the hashes of all records that start in one range of a file
-are hashed again, in order of offset. Ranges join to longer ones, up to whole files. Two copies are compared from the top: only where a range differs are its parts compared, so an
-audit of sound copies reads a few hashes per file, and one of damaged copies finds the damaged records.
+are hashed again, in order of offset. Ranges join to longer ones, up to whole files. Two copies are compared
+from the top: only where a range differs are its parts compared, so an audit of sound copies reads a few
+hashes per file, and one of damaged copies finds the damaged records.
 
 Archives are written by Spark tasks as .warc.gz files, every record compressed by itself, and audited from the
 stored bytes: every file is read where it lies and cut into its records, so damage to any byte shows.
