@@ -42,3 +42,18 @@ def outcome_report(classified: DataFrame) -> DataFrame:
     amount = F.col("quantity") * F.col("unit_price") * F.col("line_rows")
     return classified.groupBy("year", "outcome").agg(
         F.sum("line_rows").alias("line_count"), F.sum(amount).cast("decimal(20,2)").alias("amount"))
+
+
+def billing_differences(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invoices whose total differs from the sum of their lines, and invoice ids that only lines name.
+
+    Both tables hold one row per key. Lines are summed per invoice before they meet the invoices. A missing
+    total counts as 0; lines without an invoice id form one row.
+    """
+    billed = invoices.select(F.col("invoice_id").alias("_invoice"), "customer_id", "invoice_date", F.col("total").alias("billed_total"))
+    sums = lines.groupBy("invoice_id").agg(F.count("*").alias("_lines"), F.sum(F.col("quantity") * F.col("unit_price")).alias("_amount"))
+    amount = F.coalesce("_amount", F.lit(0)).cast("decimal(20,2)")
+    difference = (F.coalesce("billed_total", F.lit(0)) - amount).cast("decimal(20,2)")
+    return (sums.join(billed, F.col("invoice_id") == F.col("_invoice"), "full").where(F.col("_invoice").isNull() | (difference != 0))
+            .select(F.coalesce("invoice_id", "_invoice").alias("invoice_id"), "customer_id", "invoice_date", "billed_total",
+                    F.coalesce("_lines", F.lit(0)).alias("line_count"), amount.alias("line_total"), difference.alias("difference")))

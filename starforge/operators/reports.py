@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import strip_white_space
 from .dimensions import join_dates
 
+
 def _per_customer(fact: DataFrame) -> DataFrame:
     """The fact summed per customer key, combined map-side: one row per buying customer."""
     return fact.groupBy("customer_key").agg(
@@ -220,3 +222,44 @@ def customer_retention(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.make_date(F.floor(F.col("_start") / 12).cast("int"), (F.col("_start") % 12 + 1).cast("int"), F.lit(1)).alias("cohort_month"),
         "months_since", "cohort_size", "active_customers",
         (F.lit(100.0) * F.col("active_customers") / F.col("cohort_size")).alias("retention_percent"), "revenue")
+
+
+def composer_sales(fact: DataFrame, dim_track: DataFrame) -> DataFrame:
+    """Tracks sold, quantity and revenue per composer; each composer of a track gets its sales in full.
+
+    A track names its composers with commas, slashes or ampersands between them. Names are compared in lower
+    case; tracks that name nobody form one row, named NULL. The fact is summed per track first.
+    """
+    per_track = fact.groupBy("track_key").agg(F.sum("quantity").alias("_q"), F.sum("total_amount").alias("_r"))
+    names = F.array_distinct(F.filter(F.transform(F.split("composer", "[,/&]"), lambda x: F.lower(strip_white_space(x))), lambda x: x != ""))
+    return (per_track.join(dim_track.select("track_key", "composer"), "track_key", "left")
+            .select("_q", "_r", F.explode_outer(names).alias("composer")).groupBy("composer")
+            .agg(F.count("*").alias("track_count"), F.sum("_q").cast("bigint").alias("quantity_sold"),
+                 F.sum("_r").cast("decimal(20,2)").alias("revenue")))
+
+
+def sales_all_levels(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_genre: DataFrame) -> DataFrame:
+    """Lines, buyers and revenue by month, quarter, year and in total, each with and without country and genre.
+
+    The fact is summed per customer, month and genre before it is summed up to the coarser levels, still per
+    customer, so a buyer is one row of each group. A customer has one country, so the buyers of all countries
+    add up, and the levels without country are sums of those with it.
+    """
+    time = ["year", "quarter", "month"]
+    monthly = (join_dates(fact, dim_date.select("date_key", *time)).groupBy("customer_key", *time, "genre_key")
+               .agg(F.count("*").alias("_lines"), F.sum("total_amount").alias("_amount"))
+               .join(dim_genre.select("genre_key", F.col("name").alias("genre_name")), "genre_key", "left"))
+    columns = [F.col(c) for c in ("customer_key", *time, "genre_name")]
+    customer, genre = columns[0], columns[-1]
+    sets = [[customer, *columns[1:1 + n], *g] for n in range(len(time) + 1) for g in ([], [genre])]
+    finest = F.when(F.grouping("year") == 1, "total").when(F.grouping("quarter") == 1, "year").when(F.grouping("month") == 1, "quarter")
+    per_buyer = monthly.groupingSets(sets, *columns).agg(
+        finest.otherwise("month").alias("time_level"), (F.grouping("genre_name") == 0).alias("by_genre"),
+        F.sum("_lines").alias("_lines"), F.sum("_amount").alias("_amount"))
+    group = ["time_level", *time, "by_genre", "genre_name"]
+    by_country = (per_buyer.join(dim_customer.select(F.col("customer_key").alias("_key"), "country"), F.col("customer_key") == F.col("_key"), "left")
+                  .groupBy(*group, "country").agg(F.sum("_lines").alias("_lines"), F.count("customer_key").alias("_buyers"), F.sum("_amount").alias("_amount")))
+    levels = by_country.groupingSets([[F.col(c) for c in (*group, "country")], [F.col(c) for c in group]], *group, "country").agg(
+        (F.grouping("country") == 0).alias("by_country"), F.sum("_lines").cast("bigint").alias("line_count"),
+        F.sum("_buyers").cast("bigint").alias("customers"), F.sum("_amount").cast("decimal(20,2)").alias("revenue"))
+    return levels.select("time_level", *time, "by_country", "country", "by_genre", "genre_name", "line_count", "customers", "revenue")

@@ -1,4 +1,4 @@
-"""Runnable analyses over a folder of source extracts: teams, baskets, cohorts, filter values and load accounts.
+"""Runnable analyses over a folder of source extracts: teams, baskets, cohorts, subtotals, recommendations and accounts.
 
 As in ``jobs``, each takes a session and the folder of the raw extracts and returns a DataFrame.
 """
@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import attributes, baskets, hierarchy, reconcile, reports
+from ..operators import attributes, baskets, hierarchy, recommend, reconcile, reports
 from ..operators.cleanse import dedupe_tables
-from ..session import new_work_dir
+from ..operators.dimensions import join_dates
+from ..session import new_work_dir, saved
 from ..sources.store import TableStore
 from ..sources.tables import read_tables
-from . import jobs
+from . import erasure, jobs
 
 
 def team_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,3 +55,42 @@ def load_reconciliation(spark: SparkSession, source_dir: str, root: str | None =
     store = TableStore(spark, root or new_work_dir(spark, "reconciliation"))
     store.replace("left_out_lines", classified.where(F.col("outcome") != reconcile.LOADED))
     return store.replace("line_outcomes", reconcile.outcome_report(classified))
+
+
+def billing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices billed at another amount than their lines add up to, and lines billed on no invoice."""
+    t = dedupe_tables(read_tables(spark, source_dir, ["invoice", "invoice_line"]))
+    return reconcile.billing_differences(t["invoice"], t["invoice_line"])
+
+
+def composer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per composer, each of a track's several composers counted."""
+    w = jobs.warehouse(spark, source_dir)
+    return reports.composer_sales(w["fact_sales"], w["dim_track"])
+
+
+def sales_all_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and buyers from single months to the grand total, with and without country and genre."""
+    w = jobs.warehouse(spark, source_dir)
+    return reports.sales_all_levels(w["fact_sales"], w["dim_date"], w["dim_customer"], w["dim_genre"])
+
+
+def recommended_tracks(spark: SparkSession, source_dir: str, k: int = 10, cutoff: str = "2025-01-01") -> DataFrame:
+    """For each customer the ``k`` tracks they are likeliest to buy next, learned from sales before ``cutoff``."""
+    w = jobs.warehouse(spark, source_dir)
+    before = w["dim_date"].where(F.col("date") < F.lit(cutoff).cast("date"))
+    sold = join_dates(w["fact_sales"], before.select("date_key", "year"))
+    bought = saved(sold.select(F.col("customer_key").alias("customer"), F.col("track_key").alias("item")).dropna().distinct(), "bought")
+    kinds = w["dim_track"].select(F.col("track_key").alias("item"), F.col("genre_key").alias("kind"))
+    return (recommend.recommend(bought, kinds, k)
+            .join(w["dim_customer"].select(F.col("customer_key").alias("customer"), "customer_id"), "customer")
+            .join(w["dim_track"].select(F.col("track_key").alias("item"), "track_id"), "item")
+            .select("customer_id", "position", "track_id", "score"))
+
+
+def erase_customer_data(spark: SparkSession, source_dir: str, cutoff: str = "2024-01-01", root: str | None = None) -> DataFrame:
+    """A nightly build under ``root``, then the customer dimension after inactive customers were erased there."""
+    root = root or new_work_dir(spark, "erasure")
+    jobs.nightly_warehouse_build(spark, source_dir, root=root)
+    erasure.erase_customer_data(spark, root, cutoff)
+    return jobs.published_warehouse(spark, root)["dim_customer"]

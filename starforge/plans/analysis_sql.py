@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .reference_sql import STAR
+from .reference_sql import DEDUPED, STAR
 
 TEAM_SALES = "WITH RECURSIVE " + STAR.strip() + """,
 own AS (SELECT e.employee_id, e.reports_to, CAST(COALESCE(SUM(f.total_amount), 0) AS DECIMAL(20,2)) AS own_sales
@@ -66,10 +66,49 @@ def _values_of(dimension: str, column: str) -> str:
 
 FILTER_VALUES = "WITH " + STAR.strip() + "\n" + "\nUNION ALL ".join(_values_of(d, c) for d, cs in _ATTRIBUTES.items() for c in cs)
 
+BILLING_RECONCILIATION = "WITH " + DEDUPED.strip() + """,
+sums AS (SELECT invoice_id, COUNT(*) AS n, SUM(quantity * unit_price) AS amount FROM d_line GROUP BY ALL)
+SELECT COALESCE(i.invoice_id, s.invoice_id) AS invoice_id, i.customer_id, i.invoice_date, i.total AS billed_total,
+    COALESCE(n, 0) AS line_count, CAST(COALESCE(amount, 0) AS DECIMAL(20,2)) AS line_total,
+    CAST(COALESCE(i.total, 0) - COALESCE(amount, 0) AS DECIMAL(20,2)) AS difference
+FROM d_invoice i FULL JOIN sums s ON i.invoice_id = s.invoice_id
+WHERE i.invoice_id IS NULL OR COALESCE(i.total, 0) <> COALESCE(amount, 0)
+"""
+
+COMPOSER_SALES = "WITH " + STAR.strip() + """,
+named AS (SELECT track_key, list_distinct(list_filter(list_transform(string_split_regex(composer, '[,/&]'),
+    lambda x: lower(regexp_replace(x, '^[\\s\\p{Z}\\x{1c}-\\x{1f}\\x{85}]+|[\\s\\p{Z}\\x{1c}-\\x{1f}\\x{85}]+$', '', 'g'))), lambda x: x <> '')) AS names
+    FROM dim_track),
+listed AS (SELECT track_key, unnest(CASE WHEN len(names) > 0 THEN names ELSE [NULL] END) AS composer FROM named)
+SELECT composer, COUNT(DISTINCT f.track_key) AS track_count, CAST(SUM(quantity) AS BIGINT) AS quantity_sold,
+    CAST(SUM(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM fact_sales f JOIN listed l ON f.track_key = l.track_key GROUP BY composer
+"""
+
+_TIMES = {"total": [], "year": ["year"], "quarter": ["year", "quarter"], "month": ["year", "quarter", "month"]}
+
+
+def _level(time: str, by_country: bool, by_genre: bool) -> str:
+    held = _TIMES[time] + ["country"] * by_country + ["genre_name"] * by_genre
+    y, q, m, c, g = (x if x in held else f"NULL AS {x}" for x in ("year", "quarter", "month", "country", "genre_name"))
+    return (f"SELECT '{time}' AS time_level, {y}, {q}, {m}, {by_country} AS by_country, {c}, {by_genre} AS by_genre, {g}, COUNT(*) AS line_count, "
+            f"COUNT(DISTINCT customer_key) AS customers, CAST(SUM(total_amount) AS DECIMAL(20,2)) AS revenue FROM sold"
+            + (f" GROUP BY {', '.join(held)}" if held else " HAVING COUNT(*) > 0"))
+
+
+SALES_ALL_LEVELS = "WITH " + STAR.strip() + """,
+sold AS (SELECT f.customer_key, f.total_amount, d.year, d.quarter, d.month, c.country, g.name AS genre_name FROM fact_sales f
+    JOIN dim_date d ON f.date_key = d.date_key LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
+    LEFT JOIN dim_genre g ON f.genre_key = g.genre_key)
+""" + "\nUNION ALL ".join(_level(t, c, g) for t in _TIMES for c in (False, True) for g in (False, True))
+
 ANALYSIS_SQL = {
     "team_sales": TEAM_SALES,
     "also_bought_artists": ALSO_BOUGHT_ARTISTS,
     "customer_retention": CUSTOMER_RETENTION,
     "load_reconciliation": LOAD_RECONCILIATION,
     "filter_values": FILTER_VALUES,
+    "billing_reconciliation": BILLING_RECONCILIATION,
+    "composer_sales": COMPOSER_SALES,
+    "sales_all_levels": SALES_ALL_LEVELS,
 }

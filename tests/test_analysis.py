@@ -10,7 +10,7 @@ from builders import customer, employee, invoice, line, money, tables, track
 from comparing import assert_same_rows, duck
 from pyspark.sql import functions as F
 
-from starforge.operators import attributes, baskets, hierarchy, reconcile, reports
+from starforge.operators import attributes, baskets, hierarchy, recommend, reconcile, reports
 from starforge.plans import analysis
 from starforge.plans import warehouse as wh
 from starforge.plans.analysis_sql import ANALYSIS_SQL
@@ -101,3 +101,54 @@ def test_filter_values_add_up_to_the_fact_for_every_attribute(spark):
     # tracks without an album have neither title nor artist; an empty title is a value of its own
     assert found == {("title", "", 1, Decimal("3.00")), ("title", None, 2, Decimal("7.00")), ("name", "Band", 1, Decimal("3.00")),
                      ("name", None, 2, Decimal("7.00"))}
+
+
+def test_invoices_that_differ_from_their_lines_are_listed(spark):
+    t = tables(spark, invoice=[invoice(1, 1, total=5), invoice(2, 1, total=4), invoice(3, 2, total=0), invoice(4, 2, total=7), invoice(5, 3, total=None)],
+               invoice_line=[line(1, 1, 1, 2, 2), line(2, 1, 9, 1), line(3, 2, 1, 3), line(4, 8, 1, 0), line(5, None, 1, 2), line(6, 5, 1, -1)])
+    found = reconcile.billing_differences(t["invoice"], t["invoice_line"]).collect()
+    assert {r.invoice_id: (r.customer_id, r.billed_total, r.line_count, r.line_total, r.difference) for r in found} == {
+        2: (1, 4, 1, 3, 1), 4: (2, 7, 0, 0, 7), 8: (None, None, 1, 0, 0), None: (None, None, 1, 2, -2), 5: (3, None, 1, -1, 1)}
+
+
+def test_every_composer_of_a_track_counts_once_in_any_spelling(spark):
+    names = ["Ann Lee, Bo", " BO /ann lee& bo", None, " , /", "Cy"]  # invented
+    dim = spark.createDataFrame(list(enumerate(names)), "track_key long, composer string")
+    fact = spark.createDataFrame([(0, 1, money(2)), (0, 1, money(3)), (1, 2, money(4)), (2, 1, money(1)), (3, 1, money(1))],
+                                 "track_key long, quantity int, total_amount decimal(10,2)")
+    assert {tuple(r) for r in reports.composer_sales(fact, dim).collect()} == {
+        ("ann lee", 2, 4, Decimal("9.00")), ("bo", 2, 4, Decimal("9.00")), (None, 2, 2, Decimal("2.00"))}
+
+
+def test_all_sixteen_levels_add_up_to_the_fact(spark):
+    dates = spark.createDataFrame([(1, 2023, 1, 2), (2, 2023, 1, 3), (3, 2024, 4, 12)], "date_key long, year int, quarter int, month int")
+    buyers = spark.createDataFrame([(1, "USA"), (2, None), (3, "USA")], "customer_key long, country string")
+    genres = spark.createDataFrame([(1, "Rock"), (2, "Rock"), (3, None)], "genre_key long, name string")
+    fact = spark.createDataFrame([(1, 1, 1, money(1)), (1, 2, 2, money(2)), (2, 3, None, money(4)), (3, 1, 3, money(8)), (1, 3, 1, money(16))],
+                                 "customer_key long, date_key long, genre_key long, total_amount decimal(10,2)")
+    found = [r.asDict() for r in reports.sales_all_levels(fact, dates, buyers, genres).collect()]
+    sums = defaultdict(lambda: (0, 0))
+    for r in found:
+        way = r["time_level"], r["by_country"], r["by_genre"]
+        sums[way] = sums[way][0] + r["line_count"], sums[way][1] + r["revenue"]
+    assert len(sums) == 16 and set(sums.values()) == {(5, Decimal("31.00"))}
+    years = {(r["year"], r["country"], r["genre_name"]): (r["customers"], r["line_count"]) for r in found
+             if r["time_level"] == "year" and r["by_country"] and r["by_genre"]}
+    assert years == {(2023, "USA", "Rock"): (1, 2), (2023, "USA", None): (1, 1), (2024, None, None): (1, 1), (2024, "USA", "Rock"): (1, 1)}
+    assert [r["customers"] for r in found if (r["time_level"], r["by_country"], r["by_genre"]) == ("total", False, False)] == [3]
+
+
+def test_recommendations_equal_scoring_every_track_not_bought(spark):
+    rng = random.Random(5)
+    kind = {i: rng.choice([1, 2, 3, None]) for i in range(40)}
+    bought = {(c, min(int(rng.expovariate(0.1)), 39)) for c in range(60) for _ in range(rng.randint(1, 12))} | {(99, i) for i in range(38)}
+    rows = [*bought, *list(bought)[:20], (None, 1), (5, None)]
+    found = recommend.recommend(spark.createDataFrame(rows, "customer long, item long"),
+                                spark.createDataFrame(list(kind.items()), "item long, kind long"), 4, prior=6).collect()
+    buyers, of_kind = Counter(i for _, i in bought), Counter(kind[i] for _, i in bought)
+    for c in {c for c, _ in bought}:
+        own = Counter(kind[i] for b, i in bought if b == c)
+        score = {i: (own[kind[i]] * n / of_kind[kind[i]] + 6 * n / len(bought)) / (own.total() + 6) for i, n in buyers.items() if (c, i) not in bought}
+        best = sorted((-round(s, 12), i) for i, s in score.items())[:4]
+        listed = sorted((r.position, -round(r.score, 12), r["item"]) for r in found if r.customer == c)
+        assert [x[1:] for x in listed] == best and [x[0] for x in listed] == list(range(1, len(best) + 1))
