@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from starforge.operators import cleanse, quality
+from starforge.session import new_work_dir
 
 
 def rows(df, *cols):
@@ -17,6 +18,18 @@ def test_dedupe_survivor_does_not_depend_on_order(spark):
     assert rows(cleanse.dedupe_by_key(a, ["k"])) == rows(cleanse.dedupe_by_key(b, ["k"])) == [(1, 3, "z"), (2, 1, "a")]
 
 
+def test_stored_tables_are_deduplicated_without_shuffling_their_unique_rows(spark):
+    given = [(1, "b", 2), (1, "b", 1), (1, None, 9), (2, "x", 1), (None, "n", 2), (None, "m", 3), (3, "y", 1), (3, "y", 1)]
+    path = f"{new_work_dir(spark, 'given')}"
+    spark.createDataFrame(given, "artist_id long, name string, extra long").write.parquet(path)
+    df = spark.read.parquet(path)
+    found = cleanse.dedupe_stored({"artist": df})["artist"]
+    assert rows(found) == rows(cleanse.dedupe_by_key(df, ["artist_id"])) and found.count() == 4
+    # one scan for the unique rows, which reads no more than what is asked for
+    plan = found.select("artist_id")._jdf.queryExecution().executedPlan().toString()
+    assert any(line.rstrip().endswith("struct<artist_id:bigint>") for line in plan.splitlines() if "given-" in line)
+
+
 def test_dedupe_nulls_sort_first(spark):
     df = spark.createDataFrame([(1, None, "b"), (1, "a", "a")], "k long, a string, b string")
     assert rows(cleanse.dedupe_by_key(df, ["k"])) == [(1, None, "b")]
