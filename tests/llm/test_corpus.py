@@ -52,6 +52,12 @@ def test_mix_meets_targets_and_orders_the_corpus(spark):
     assert mixing.mix(docs.where("false"), weight).count() == 0
 
 
+def test_the_integral_of_a_schedule_is_the_share_of_a_source(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("four words of text").alias("text"), F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("source"))
+    mixed = mixing.mix(docs, F.lit(1), ratio=0.5, early=(1.0, 1.0), late=(0.0, 6.0))
+    assert {r.source: r.words for r in mixed.groupBy("source").agg(F.sum("taken").alias("words")).collect()} == {"a": 200, "b": 600}
+
+
 def test_training_order_takes_documents_with_missing_or_repeated_ids(spark):
     rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, f"w{i} " * (5 + i // 2 % 4), "ab"[i % 2]) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
