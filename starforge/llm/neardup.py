@@ -4,7 +4,7 @@ A document is the set of its five-word shingles. A forest of prefix trees over M
 brings similar sets together: documents meet in a tree if the first values of their signatures agree.
 Long prefixes meet rarely by chance but also miss true pairs, so the matched prefix is shortened value
 by value until enough of the similar pairs meet in some tree. How many do is measured on the collection
-itself: a sample of documents is held against all others by their whole signatures. Collections of very
+itself: all pairs that meet by the longest prefixes are compared by their whole signatures. Collections of very
 close copies need long prefixes only, others shorter ones. Documents that meet are compared exactly, within
 each meeting place by itself, and a pair that meets in several trees only counts in the first.
 
@@ -28,8 +28,8 @@ from starforge.llm.frames import saved
 from starforge.llm.graph import components
 from starforge.llm.memo import Memo
 
-#: Signature values per tree, documents compared in one block, and documents on which recall is measured.
-DEPTH, BLOCK, SAMPLE = 8, 1500, 256
+#: Signature values per tree, and documents compared in one block.
+DEPTH, BLOCK = 8, 1500
 #: Width of a band of similarity.
 BAND = 0.05
 
@@ -71,39 +71,41 @@ def signature(found: np.ndarray, trees: int) -> np.ndarray:
 def depth_for(nodes: DataFrame, similarity: float, recall: float, trees: int) -> int:
     """The longest prefix with which similar pairs of this collection meet in at least ``recall`` of the cases.
 
-    The pairs are those of ``SAMPLE`` documents with all others. How alike they are, by the share of equal
-    signature values, tells how often such pairs meet; every band of similarity that occurs has to reach the
-    recall, so that many close copies do not hide a few looser ones. Since the share is an estimate, a band below
-    the similarity counts too. Every task returns a few counts. Without any such pair, pairs of just the similarity count.
+    The pairs are all those of the collection that meet by whole prefixes. How alike two documents are, by the share of
+    equal signature values, tells how often such pairs meet, and so for how many pairs each one found stands. Every
+    band of similarity that occurs has to reach the recall, so that many close copies do not hide a few looser ones.
+    Since the share is an estimate, a band below the similarity counts too. Every task returns a few counts. Without any
+    such pair, pairs of just the similarity count.
     """
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("node", "signature").collect()
-    names = np.array([r.node for r in sample], np.int64)
-    values = trees * DEPTH
-    known = np.array([np.frombuffer(r.signature, np.uint16) for r in sample]).reshape(-1, values)
-    least = similarity - BAND
+    values, least = trees * DEPTH, similarity - BAND
 
-    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def meet(batch: pd.DataFrame) -> pd.DataFrame:
         pairs = np.zeros(values + 1, np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.iloc[start:start + 256]
-                own = np.frombuffer(b"".join(part["signature"]), np.uint16).reshape(-1, values)
-                equal = np.count_nonzero(own[:, None] == known, axis=2)
-                pairs += np.bincount(equal[part["node"].to_numpy()[:, None] != names], minlength=values + 1)
-        equal = np.flatnonzero(pairs >= 1)
+        for _, group, new in _groups(batch):
+            known = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(-1, values)
+            step = 1 + (1 << 17) // len(known)
+            for start in range(0, len(known), step):
+                equal = np.count_nonzero(known[start:start + step, None] == known, axis=2)
+                pairs += np.bincount(equal[new[start:start + step]], minlength=values + 1)
+        equal = np.flatnonzero(pairs)
         equal = equal[equal >= least * values]
-        yield pd.DataFrame({"equal": equal, "pairs": pairs[equal]})
+        return pd.DataFrame({"equal": equal, "pairs": pairs[equal]})
 
-    seen = nodes.select("node", "signature").mapInPandas(meet, "equal long, pairs long").groupBy("equal").agg(F.sum("pairs").alias("pairs")).collect()
-    bands: dict[int, list[tuple[float, int]]] = {}
+    def chance(alike: float, depth: int) -> float:
+        return 1 - (1 - alike**depth) ** trees
+
+    met = _in_tasks(meeting_places(nodes, DEPTH, trees), nodes).join(nodes.select("node", "signature"), "node")
+    seen = met.groupBy("task").applyInPandas(meet, "equal long, pairs long").groupBy("equal").agg(F.sum("pairs").alias("pairs")).collect()
+    bands: dict[int, list[tuple[float, float]]] = {}
     for r in seen:
-        bands.setdefault(int((r.equal / values - least) / BAND), []).append((r.equal / values, r.pairs))
+        alike = r.equal / values
+        bands.setdefault(int((alike - least) / BAND), []).append((alike, r.pairs / chance(alike, DEPTH)))
 
-    def met(band: list[tuple[float, int]], depth: int) -> float:
-        return sum(n * (1 - (1 - alike**depth) ** trees) for alike, n in band) / sum(n for _, n in band)
+    def share(band: list[tuple[float, float]], depth: int) -> float:
+        return sum(n * chance(alike, depth) for alike, n in band) / sum(n for _, n in band)
 
     depths = range(DEPTH, 0, -1)
-    return next((d for d in depths if all(met(b, d) >= recall for b in bands.values() or [[(similarity, 1)]])), 1)
+    return next((d for d in depths if all(share(b, d) >= recall for b in bands.values() or [[(similarity, 1)]])), 1)
 
 
 def first_meetings(places: np.ndarray, tree: int, first: np.ndarray) -> np.ndarray:
@@ -204,7 +206,8 @@ def meeting_places(nodes: DataFrame, depth: int, trees: int) -> DataFrame:
     # the same documents often meet again in later trees, where nothing is new
     first = shared.groupBy("n", "members").agg(F.min(F.struct("tree", "place")).alias("at")).select("at.*", F.ceil(F.col("n") / F.lit(BLOCK)).cast("int").alias("blocks"))
     block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return (placed.select("node", "places", F.posexplode("places").alias("tree", "place")).join(first, ["tree", "place"])
+    # most documents meet nobody, so all places of a document join only those that do
+    return (placed.select("node", F.posexplode("places").alias("tree", "place")).join(first, ["tree", "place"]).join(placed, "node")
             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).select("*", block)
             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("other", "blocks"))
 
@@ -212,6 +215,12 @@ def meeting_places(nodes: DataFrame, depth: int, trees: int) -> DataFrame:
 _PLACE = ["tree", "place", "low", "high"]
 
 
+def _in_tasks(met: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Meeting places with their ``task``: small ones share tasks, and a pair of large blocks has a task of its own."""
+    alone = F.xxhash64(*_PLACE)
+    return met.withColumn("task", F.when(F.col("high") > 0, alone).otherwise(F.pmod(alone, F.lit(nodes.count() // BLOCK + 1))))
+
+
 def _groups(batch: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame, np.ndarray]]:
     """Tree, documents and new pairs of every meeting place in a batch."""
     for (tree, *_), group in batch.sort_values("node").groupby(_PLACE):
@@ -234,12 +243,8 @@ def _compare_met(rows: DataFrame, nodes: DataFrame, met: DataFrame, similarity:
             found.append(pd.DataFrame({"node": node, "others": others, "leader": node[label]}))
         return pd.concat(found)
 
-    # Small places share tasks; a pair of large blocks has a task of its own.
-    tasks = nodes.count() // BLOCK + 1
-    alone = F.xxhash64(*_PLACE)
-    task = F.when(F.col("high") > 0, alone).otherwise(F.pmod(alone, F.lit(tasks)))
     columns = "node long, places array<long>, tree int, place long, own int, low int, high int"
-    new = saved(met.withColumn("task", task).groupBy("task").applyInPandas(with_news, columns + ", task long"), "met")
+    new = saved(_in_tasks(met, nodes).groupBy("task").applyInPandas(with_news, columns + ", task long"), "met")
     sets = F.pandas_udf(lambda texts: texts.map(lambda t: shingles(t, words).tobytes()), "binary")
     wanted = new.select("node").distinct().join(nodes.select("node", "copies", "one.*"), "node").alias("m")
     texts = saved(rows.alias("r").join(wanted, F.expr("r.text_key = m.text_key and r.doc_id <=> m.doc_id")).dropDuplicates(["node"])

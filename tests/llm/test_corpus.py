@@ -146,6 +146,12 @@ def test_prefixes_shorten_until_the_pairs_of_the_collection_meet(spark):
     assert neardup.depth_for(nothing, 0.8, 0.999, 18) == 5
 
 
+def test_a_few_looser_pairs_in_a_large_collection_shorten_the_prefixes(spark):
+    others = np.random.default_rng(1).integers(0, 1 << 16, (20_000, 18 * neardup.DEPTH), np.uint16)
+    nodes = spark.createDataFrame([(1000 + i, x.tobytes()) for i, x in enumerate(others)], "node long, signature binary")
+    assert neardup.depth_for(nodes.unionByName(collection(spark, 6).where("node < 6")), 0.8, 0.999, 18) < neardup.DEPTH - 3
+
+
 def test_common_boilerplate_does_not_bring_texts_together(spark):
     rng = random.Random(3)
     common = " ".join(f"notice{i}" for i in range(60))
