@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import model
+from starforge.operators.keys import assign_surrogate_keys
 from starforge.plans import jobs
-from starforge.session import new_work_dir
+from starforge.session import new_work_dir, saved
 from starforge.sources.store import TableStore
 from starforge.sources.tables import SchemaMismatch, conform
 
@@ -40,3 +41,11 @@ def test_approx_customers_within_five_percent(spark, sf001):
     assert set(exact) == set(approx)
     for region, n in exact.items():
         assert abs(approx[region] - n) <= 0.05 * n
+
+
+def test_written_tables_are_compressed_with_zstd(spark):
+    rows = spark.range(100)
+    store = TableStore(spark, new_work_dir(spark, "t-compressed"))
+    keyed = assign_surrogate_keys(rows, "id", "key").frame
+    for written in (store.replace("t", rows), saved(rows, "t-saved"), keyed):
+        assert written.inputFiles() and all(f.endswith(".zstd.parquet") for f in written.inputFiles())
