@@ -49,3 +49,9 @@ def test_written_tables_are_compressed_with_zstd(spark):
     keyed = assign_surrogate_keys(rows, "id", "key").frame
     for written in (store.replace("t", rows), saved(rows, "t-saved"), keyed):
         assert written.inputFiles() and all(f.endswith(".zstd.parquet") for f in written.inputFiles())
+
+
+def test_a_small_table_is_numbered_in_one_task(spark):
+    keyed = assign_surrogate_keys(spark.range(100, 0, -1).repartition(8), "id", "key", high_water=7)
+    assert len(keyed.frame.inputFiles()) == 1
+    assert [(r.id, r.key) for r in keyed.frame.orderBy("id").collect()] == [(i, i + 7) for i in range(1, 101)]
