@@ -60,6 +60,30 @@ def test_similar_documents_compare_whole_texts(spark, monkeypatch):
         assert [(-round(s, 9), i) for _, i, s in sorted((r.rank, r.doc_id, r.score) for r in found if r.query_id == q)] == sorted(every)[:5]
 
 
+def test_search_returns_as_many_rows_from_many_shards_as_from_few(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(f"t{int(rng.expovariate(0.02))}" for _ in range(rng.choice((10, 90)))) for _ in range(240)]
+    docs = spark.createDataFrame([(i, texts[i % 200]) for i in range(240)], "doc_id long, text string").coalesce(1)
+    rows = {}
+    for size in (4, 20):  # 60 and 12 shards
+        monkeypatch.setattr(search, "SHARD", size)
+        found = search.similar_documents(docs, docs.where("doc_id % 20 = 0"), 5)
+        results = sorted(map(tuple, found.collect()))
+        plan, sent = [found._jdf.queryExecution().executedPlan()], 0
+        while plan:
+            node = plan.pop()
+            if node.nodeName() == "AdaptiveSparkPlan":
+                plan.append(node.executedPlan())
+            elif node.nodeName().endswith("QueryStage"):
+                plan.append(node.plan())
+            elif node.nodeName() in ("MapInArrow", "FlatMapCoGroupsInPandas"):
+                sent += node.metrics().apply("pythonNumRowsReceived").value()
+            plan += [node.children().apply(i) for i in range(node.children().size())]
+        rows[size] = sent, results
+    assert rows[4][1] == rows[20][1] and len(rows[4][1]) >= 50
+    assert 0 < rows[4][0] <= rows[20][0] * 1.1
+
+
 def test_hilbert_curve_visits_every_cell_in_single_steps():
     grid = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     key = neighbours.hilbert_key(grid, 3)
