@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starforge import model
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.plans import jobs
-from starforge.session import new_work_dir, saved
+from starforge.session import new_work_dir, saved, unsorted_parts
 from starforge.sources.store import TableStore
 from starforge.sources.tables import SchemaMismatch, conform
 
@@ -35,6 +35,16 @@ def test_store_replace_reads_its_own_table(spark):
     assert store.table("t").count() == 8
 
 
+def test_parts_of_a_split_table_are_written_side_by_side(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with unsorted_parts(spark, ["part"]):
+        assert int(spark.conf.get(name)) > 1
+    assert spark.conf.get(name) == before
+    rows = spark.range(200).withColumn("part", F.col("id") % 40)  # more parts than open files
+    assert sorted(tuple(r) for r in saved(rows, "t-split", ["part"]).collect()) == [(i, i % 40) for i in range(200)]
+
+
 def test_approx_customers_within_five_percent(spark, sf001):
     exact = {r.region: r.number_of_customers for r in jobs.spending_by_region(spark, sf001).collect()}
     approx = {r.region: r.approx_customers for r in jobs.approx_customers_by_region(spark, sf001).collect()}
