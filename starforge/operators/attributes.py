@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from ..session import saved
 from .dimensions import DIMENSION_ORDER, KEY_OF
 
+# Dimensions whose keys mostly occur in the same combinations: a track has one album, and a customer one employee.
+TOGETHER = [["dim_track", "dim_album", "dim_genre", "dim_media_type"], ["dim_customer", "dim_employee"], ["dim_date"]]
+
 
 def attributes_of(dimension: DataFrame) -> list[str]:
     """The columns that describe a dimension's rows: neither surrogate keys nor ids of the source."""
@@ -21,18 +24,29 @@ def as_text(column: str, kind: T.DataType) -> Column:
     return value.cast("string")
 
 
+def key_sums(fact: DataFrame) -> DataFrame:
+    """``dimension, key, n, total``: sales per key of each dimension that the fact names.
+
+    Keys that occur together are summed together first, so no task holds the keys of all dimensions at once,
+    and only these sums are repeated per dimension.
+    """
+    found = None
+    for names in TOGETHER:
+        combined = fact.groupBy(*[KEY_OF[n] for n in names]).agg(F.count("*").alias("_n"), F.sum("total_amount").alias("_total"))
+        keys = F.array(*[F.struct(F.lit(n).alias("dimension"), F.col(KEY_OF[n]).alias("key")) for n in names])
+        rows = combined.select("_n", "_total", F.inline(keys))
+        found = rows if found is None else found.unionByName(rows)
+    return found.groupBy("dimension", "key").agg(F.sum("_n").alias("n"), F.sum("_total").cast("decimal(20,2)").alias("total"))
+
+
 def filter_values(w: dict[str, DataFrame]) -> DataFrame:
     """``dimension, attribute, value, line_count, total_sales`` for every value that sales reach.
 
-    The fact is read once and summed per key of each dimension. Attributes only meet these sums, one row
+    The fact is summed per key of each dimension. Attributes only meet these sums, one row
     per dimension row, so more attributes cost no more reads of the fact. Sales without a match in a
     dimension count under NULL, as those with a missing value do. Artists are reached through the album.
     """
-    direct = [n for n in DIMENSION_ORDER if n != "dim_artist"]
-    keys = F.array(*[F.struct(F.lit(n).alias("dimension"), F.col(KEY_OF[n]).alias("key")) for n in direct])
-    sums = (w["fact_sales"].select("total_amount", F.inline(keys)).groupBy("dimension", "key")
-            .agg(F.count("*").alias("n"), F.sum("total_amount").cast("decimal(20,2)").alias("total")))
-    sums = saved(sums, "key-sums", ["dimension"])
+    sums = saved(key_sums(w["fact_sales"]), "key-sums", ["dimension"])
 
     found = None
     for name in DIMENSION_ORDER:

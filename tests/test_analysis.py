@@ -90,6 +90,21 @@ def test_every_line_has_one_outcome_and_loaded_ones_are_the_fact(spark):
     assert sum(n for n, _ in found.values()) == t["invoice_line"].count()
 
 
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sales_are_summed_before_they_are_repeated_per_dimension(spark):
+    keys = ["date_key", "customer_key", "employee_key", "track_key", "album_key", "genre_key", "media_type_key"]
+    rows = [(1, 1, 5, 1, 7, 2, 1, money(2)), (1, 2, 5, 1, 7, 2, 1, money(3)), (2, 1, 6, 3, 7, None, 1, money(4))]
+    sums = attributes.key_sums(spark.createDataFrame(rows, ", ".join(f"{k} long" for k in keys) + ", total_amount decimal(10,2)"))
+    found = {(r.dimension, r.key): (r.n, r.total) for r in sums.collect()}
+    assert found["dim_album", 7] == (3, 9) and found["dim_genre", None] == (1, 4) and found["dim_customer", 1] == (2, 6)
+    assert found["dim_track", 1] == (2, 5) and found["dim_employee", 5] == (2, 5) and len(found) == 12
+    plan = optimized(sums)
+    assert all("Aggregate [" in below for below in plan.split("Generate ")[1:])
+
+
 def test_filter_values_add_up_to_the_fact_for_every_attribute(spark):
     store = TableStore(spark, new_work_dir(spark, "t-values"))
     wh.initial_load(store, small_source(spark))
