@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..model import INVOICE, INVOICE_LINE
-from .cleanse import dedupe_by_key
+from .cleanse import dedupe_stored, repeated_keys
 
 LOADED = "loaded"
 
@@ -17,20 +17,24 @@ def classify_lines(lines: DataFrame, invoices: DataFrame, tracks: DataFrame, cus
     The first outcome that applies: ``repeated`` (deduplication keeps another row of this id), ``no line id``,
     ``no invoice``, ``no track``, ``no customer`` (the invoice's customer is unknown), ``loaded``. A row that is
     there n times and kept comes back twice: once as what becomes of it, and n - 1 times ``repeated``.
-    Equal rows are counted first, so a line repeated very often is one row from then on.
+    Only lines whose id repeats are compared. Equal ones are counted first, so a line repeated very often is one
+    row from then on.
     """
     columns = INVOICE_LINE.column_names
     rest = [F.col(c).asc_nulls_first() for c in columns if c != "invoice_line_id"]
-    counted = lines.groupBy(*columns).agg(F.count("*").alias("_n"))
+    repeated, same = repeated_keys(lines, INVOICE_LINE.key)
+    single = lines.join(repeated, same, "left_anti").select(*columns, F.lit(1).cast("long").alias("_n"), F.lit(True).alias("_first"))
+    counted = lines.join(repeated, same, "left_semi").groupBy(*columns).agg(F.count("*").alias("_n"))
     first = F.row_number().over(Window.partitionBy("invoice_line_id").orderBy(*rest)) == 1
-    known = [(tracks, "track_id", "_track"), (customers, "customer_id", "_customer")]
-    found = counted.withColumn("_first", first).join(
-        dedupe_by_key(invoices, INVOICE.key).select(F.col("invoice_id").alias("_invoice"), "customer_id", F.year("invoice_date").alias("year")),
-        F.col("invoice_id") == F.col("_invoice"), "left")
-    for parent, column, name in known:
-        found = found.join(parent.select(F.col(column).alias(name)).distinct(), F.col(column) == F.col(name), "left")
+    # An invoice's customer is looked up beside the invoices, so the lines are not shuffled for it.
+    buyers = customers.select(F.col("customer_id").alias("_customer")).distinct()
+    billed = dedupe_stored({"invoice": invoices})["invoice"].join(buyers, F.col("customer_id") == F.col("_customer"), "left").select(
+        F.col("invoice_id").alias("_invoice"), F.year("invoice_date").alias("year"), F.col("_customer").isNotNull().alias("_known"))
+    found = (single.unionByName(counted.withColumn("_first", first))
+             .join(billed, F.col("invoice_id") == F.col("_invoice"), "left")
+             .join(tracks.select(F.col("track_id").alias("_track")).distinct(), F.col("track_id") == F.col("_track"), "left"))
     fate = (F.when(F.col("invoice_line_id").isNull(), "no line id").when(F.col("_invoice").isNull(), "no invoice")
-            .when(F.col("_track").isNull(), "no track").when(F.col("_customer").isNull(), "no customer").otherwise(LOADED))
+            .when(F.col("_track").isNull(), "no track").when(~F.col("_known"), "no customer").otherwise(LOADED))
     one, others = F.struct(fate.alias("outcome"), F.lit(1).cast("long").alias("line_rows")), F.struct(
         F.lit("repeated").alias("outcome"), (F.col("_n") - F.col("_first").cast("int")).alias("line_rows"))
     fates = F.when(~F.col("_first"), F.array(others)).when(F.col("_n") > 1, F.array(one, others)).otherwise(F.array(one))

@@ -51,7 +51,8 @@ def filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Lines and money per year and outcome of a load; left-out lines are written as ``left_out_lines`` under ``root``."""
     t = read_tables(spark, source_dir, ["invoice_line", "invoice", "track", "store_customer"])
-    classified = reconcile.classify_lines(t["invoice_line"], t["invoice"], t["track"], t["store_customer"])
+    # written, since two tables are made from it
+    classified = saved(reconcile.classify_lines(t["invoice_line"], t["invoice"], t["track"], t["store_customer"]), "classified-lines")
     store = TableStore(spark, root or new_work_dir(spark, "reconciliation"))
     store.replace("left_out_lines", classified.where(F.col("outcome") != reconcile.LOADED))
     return store.replace("line_outcomes", reconcile.outcome_report(classified))

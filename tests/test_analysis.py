@@ -94,6 +94,12 @@ def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_lines_with_an_id_of_their_own_are_not_compared(spark):
+    t = small_source(spark)
+    plan = optimized(reconcile.classify_lines(t["invoice_line"], t["invoice"], t["track"], t["store_customer"]))
+    assert "LeftSemi" in plan[plan.index("Window ["):], "all lines are sorted by id"
+
+
 def test_sales_are_summed_before_they_are_repeated_per_dimension(spark):
     keys = ["date_key", "customer_key", "employee_key", "track_key", "album_key", "genre_key", "media_type_key"]
     rows = [(1, 1, 5, 1, 7, 2, 1, money(2)), (1, 2, 5, 1, 7, 2, 1, money(3)), (2, 1, 6, 3, 7, None, 1, money(4))]
