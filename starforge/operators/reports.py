@@ -7,7 +7,7 @@ not invoices, as the store's reports always have.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_white_space
@@ -241,25 +241,46 @@ def composer_sales(fact: DataFrame, dim_track: DataFrame) -> DataFrame:
 def sales_all_levels(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_genre: DataFrame) -> DataFrame:
     """Lines, buyers and revenue by month, quarter, year and in total, each with and without country and genre.
 
-    The fact is summed per customer, month and genre before it is summed up to the coarser levels, still per
-    customer, so a buyer is one row of each group. A customer has one country, so the buyers of all countries
-    add up, and the levels without country are sums of those with it.
+    The fact is summed per customer, month and genre. A customer's first such row of a year, for example, counts
+    as one buyer of that year and the others as none, so buyers add up like lines do. A customer has one country.
+    What is then left is one row per month, country and genre, and all levels are sums of these few rows.
     """
     time = ["year", "quarter", "month"]
-    monthly = (join_dates(fact, dim_date.select("date_key", *time)).groupBy("customer_key", *time, "genre_key")
-               .agg(F.count("*").alias("_lines"), F.sum("total_amount").alias("_amount"))
-               .join(dim_genre.select("genre_key", F.col("name").alias("genre_name")), "genre_key", "left"))
-    columns = [F.col(c) for c in ("customer_key", *time, "genre_name")]
-    customer, genre = columns[0], columns[-1]
-    sets = [[customer, *columns[1:1 + n], *g] for n in range(len(time) + 1) for g in ([], [genre])]
-    finest = F.when(F.grouping("year") == 1, "total").when(F.grouping("quarter") == 1, "year").when(F.grouping("month") == 1, "quarter")
-    per_buyer = monthly.groupingSets(sets, *columns).agg(
-        finest.otherwise("month").alias("time_level"), (F.grouping("genre_name") == 0).alias("by_genre"),
-        F.sum("_lines").alias("_lines"), F.sum("_amount").alias("_amount"))
-    group = ["time_level", *time, "by_genre", "genre_name"]
-    by_country = (per_buyer.join(dim_customer.select(F.col("customer_key").alias("_key"), "country"), F.col("customer_key") == F.col("_key"), "left")
-                  .groupBy(*group, "country").agg(F.sum("_lines").alias("_lines"), F.count("customer_key").alias("_buyers"), F.sum("_amount").alias("_amount")))
-    levels = by_country.groupingSets([[F.col(c) for c in (*group, "country")], [F.col(c) for c in group]], *group, "country").agg(
-        (F.grouping("country") == 0).alias("by_country"), F.sum("_lines").cast("bigint").alias("line_count"),
-        F.sum("_buyers").cast("bigint").alias("customers"), F.sum("_amount").cast("decimal(20,2)").alias("revenue"))
+    keys = ["customer_key", *time, "genre_key"]
+    # Most groups have few rows, so summing them before the shuffle would only take memory.
+    sold = join_dates(fact, dim_date.select("date_key", *time)).select(*keys, "total_amount").repartition(*keys)
+    monthly = (sold.groupBy(*keys).agg(F.count("*").alias("_lines"), F.sum("total_amount").alias("_amount"))
+               .join(dim_genre.select("genre_key", F.col("name").alias("genre_name")), "genre_key", "left")
+               .select("customer_key", *time, "genre_name", "_lines", "_amount").repartition("customer_key"))
+
+    # The values of the customer's row before, ordered by time and by genre.
+    orders = {"_plain": [*time, "genre_name"], "_genre": ["genre_name", *time]}
+    for name, order in orders.items():
+        before = Window.partitionBy("customer_key").orderBy(*order)
+        monthly = monthly.withColumns({name: F.lag(F.lit(True)).over(before), **{f"{name}_{c}": F.lag(c).over(before) for c in order}})
+
+    def first(name: str, depth: int) -> Column:
+        """1 in the first row of a customer that has the same values in the first ``depth`` columns of an order."""
+        same = F.col(name).isNotNull()
+        for c in orders[name][:depth]:
+            same &= F.col(f"{name}_{c}").eqNullSafe(F.col(c))
+        return F.when(F.col("customer_key").isNull() | same, 0).otherwise(1)
+
+    # Buyers by number of time columns, without genre and with it.
+    plain = {f"_buyers_{n}": first("_plain", n) for n in range(len(time) + 1)}
+    by_genre = {f"_genre_buyers_{n}": first("_genre", n + 1) for n in range(len(time) + 1)}
+    buyers = {**plain, **by_genre}
+    country = dim_customer.select(F.col("customer_key").alias("_key"), "country")
+    few = (monthly.select("customer_key", *time, "genre_name", "_lines", "_amount", *[c.alias(n) for n, c in buyers.items()])
+           .join(country, F.col("customer_key") == F.col("_key"), "left")
+           .groupBy(*time, "genre_name", "country").agg(*[F.sum(c).alias(c) for c in ("_lines", "_amount", *buyers)]))
+    sets = [[F.col(c) for c in (*time[:n], *more)] for n in range(len(time) + 1)
+            for more in ([], ["genre_name"], ["country"], ["genre_name", "country"])]
+    depth = F.lit(len(time)) - sum(F.grouping(c).cast("int") for c in time)
+    with_genre = F.grouping("genre_name") == 0
+    customers = F.element_at(F.array(*[F.when(with_genre, F.sum(g)).otherwise(F.sum(p)) for p, g in zip(plain, by_genre)]), depth + 1)
+    levels = few.groupingSets(sets, *time, "genre_name", "country").agg(
+        F.element_at(F.array(*[F.lit(n) for n in ("total", *time)]), depth + 1).alias("time_level"),
+        (F.grouping("country") == 0).alias("by_country"), with_genre.alias("by_genre"), F.sum("_lines").cast("bigint").alias("line_count"),
+        customers.cast("bigint").alias("customers"), F.sum("_amount").cast("decimal(20,2)").alias("revenue"))
     return levels.select("time_level", *time, "by_country", "country", "by_genre", "genre_name", "line_count", "customers", "revenue")

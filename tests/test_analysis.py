@@ -159,6 +159,16 @@ def test_all_sixteen_levels_add_up_to_the_fact(spark):
     assert [r["customers"] for r in found if (r["time_level"], r["by_country"], r["by_genre"]) == ("total", False, False)] == [3]
 
 
+def test_levels_are_not_summed_per_customer(spark):
+    rows = [(1, 1, 1, money(1))]
+    fact = spark.createDataFrame(rows, "customer_key long, date_key long, genre_key long, total_amount decimal(10,2)")
+    dates = spark.createDataFrame([(1, 2023, 1, 2)], "date_key long, year int, quarter int, month int")
+    found = reports.sales_all_levels(fact, dates, spark.createDataFrame([(1, "USA")], "customer_key long, country string"),
+                                     spark.createDataFrame([(1, "Rock")], "genre_key long, name string"))
+    expand = [x for x in optimized(found).splitlines() if "Expand [" in x]
+    assert expand and not any("customer_key" in x for x in expand)
+
+
 def test_recommendations_equal_scoring_every_track_not_bought(spark):
     rng = random.Random(5)
     kind = {i: rng.choice([1, 2, 3, None]) for i in range(40)}
